@@ -30,6 +30,11 @@ FACT_COLUMNS = [
     "cost_ms",
 ]
 
+FACT_SCHEMA = (
+    "topic string, partition int, offset bigint, log_ts timestamp, day string, hour string, "
+    "minute string, province_code string, success bigint, money decimal(18,4), cost_ms bigint"
+)
+
 REJECT_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
 # Reasons a record is quarantined, in the order the checks are made.

@@ -6,9 +6,13 @@ The folder holds the tables as ``<name>.parquet``: ``recharge_log``,
 ``wordcount_edits``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topwatch.operators import dimensions, kpis, records, serving
+from topwatch import settings
+from topwatch.operators import dimensions, expiry, kpis, offsets, records, serving, store, wordcount
 from topwatch.plans.tables import Tables
 
 
@@ -124,3 +128,62 @@ def kv_day_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kv_serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows of all four families, computed in one pass."""
     return serving.family_rows(kpis.kpi_families(_labelled_facts(spark, tables_dir)))
+
+
+def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range of each partition over the whole log, before any parsing."""
+    return offsets.batch_offset_ranges(Tables(spark, tables_dir).recharge_log())
+
+
+def offset_ledger_scan(spark: SparkSession, tables_dir: str, group: str = settings.DEFAULT_GROUP) -> DataFrame:
+    return offsets.offset_ledger_scan(Tables(spark, tables_dir).offset_ledger(), group)
+
+
+def resume_from_offsets(spark: SparkSession, tables_dir: str, group: str = settings.DEFAULT_GROUP) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return offsets.resume_from_offsets(t.recharge_log(), t.offset_ledger(), group)
+
+
+def offset_ledger_upsert(spark: SparkSession, tables_dir: str, group: str = settings.DEFAULT_GROUP) -> DataFrame:
+    """The ledger after storing the positions of the group's unprocessed records."""
+    t = Tables(spark, tables_dir)
+    ledger = t.offset_ledger()
+    batch_log = offsets.unprocessed_records(t.recharge_log(), ledger, group)
+    return offsets.offset_ledger_upsert(ledger, batch_log, group)
+
+
+def wordcount_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wordcount.wordcount_scan(Tables(spark, tables_dir).wordcount())
+
+
+def wordcount_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return wordcount.wordcount_append(t.wordcount(), t.wordcount_edits())
+
+
+def wordcount_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return wordcount.wordcount_delete(t.wordcount(), t.wordcount_edits())
+
+
+def latest_arrival(log: DataFrame) -> datetime | None:
+    """Greatest arrival time of a log: one scalar brought to the driver."""
+    return log.agg(F.max("log_ts")).first()[0]
+
+
+def idle_expiry(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Daily KPIs live at ``as_of`` (by default the latest arrival in the log)."""
+    log = Tables(spark, tables_dir).recharge_log()
+    at = as_of or latest_arrival(log)
+    return expiry.idle_expiry(records.recharge_facts(log), at)
+
+
+def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored KPI and counter totals plus the sums of the whole log as one batch."""
+    t = Tables(spark, tables_dir)
+    facts = dimensions.label_provinces(records.recharge_facts(t.recharge_log()), t.province_dim())
+    rows = serving.family_rows(kpis.kpi_families(facts))
+    counters = serving.kv_day_counter(kpis.daily_success_count(facts)).select(
+        "key", F.lit(None).cast("string").alias("field"), "value"
+    )
+    return store.add_to_stored(t.kpi_store(), rows.unionByName(counters))
