@@ -4,8 +4,9 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same_rows
-from topwatch.operators import kpis_sql, records_sql
-from topwatch.plans import batch
+from topwatch.operators import kpis_sql, offsets_sql, records_sql, store_sql, wordcount_sql
+from topwatch.plans import batch, runs
+from topwatch.streaming import jobs_sql
 
 CASES = [
     ("recharge_facts", records_sql.RECHARGE_FACTS_SQL),
@@ -32,14 +33,36 @@ CASES = [
     ("kv_minute", kpis_sql.KV_MINUTE_SQL),
     ("kv_day_counter", kpis_sql.KV_DAY_COUNTER_SQL),
     ("kv_serving_rows", kpis_sql.KV_SERVING_ROWS_SQL),
+    ("kpi_families", kpis_sql.KPI_FAMILIES_SQL),
+    ("batch_offset_ranges", offsets_sql.BATCH_OFFSET_RANGES_SQL),
+    ("offset_ledger_scan", offsets_sql.OFFSET_LEDGER_SCAN_SQL),
+    ("resume_from_offsets", offsets_sql.RESUME_FROM_OFFSETS_SQL),
+    ("offset_ledger_upsert", offsets_sql.OFFSET_LEDGER_UPSERT_SQL),
+    ("wordcount_scan", wordcount_sql.WORDCOUNT_SCAN_SQL),
+    ("wordcount_append", wordcount_sql.WORDCOUNT_APPEND_SQL),
+    ("wordcount_delete", wordcount_sql.WORDCOUNT_DELETE_SQL),
+    ("running_totals", store_sql.RUNNING_TOTALS_SQL),
+    ("serving_upsert", store_sql.SERVING_UPSERT_SQL),
+    ("idle_expiry", store_sql.IDLE_EXPIRY_SQL),
+    ("incremental_kpi_run", store_sql.INCREMENTAL_KPI_RUN_SQL),
+    ("daily_success_counter_job", store_sql.DAILY_SUCCESS_COUNTER_JOB_SQL),
+    ("log_ingest", jobs_sql.LOG_INGEST_SQL),
+    ("facts_stream_write", jobs_sql.FACTS_STREAM_WRITE_SQL),
+    ("stream_kpis", jobs_sql.STREAM_KPIS_SQL),
+    ("late_rows", jobs_sql.LATE_ROWS_SQL),
 ]
 
 
+def run(spark, name, tables_dir):
+    job = getattr(batch, name, None) or getattr(runs, name)
+    return job(spark, tables_dir)
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, name, sql):
-    assert_same_rows(getattr(batch, name)(spark, odd_dir), odd_dir, sql)
+    assert_same_rows(run(spark, name, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_small_tables(spark, sf_small, name, sql):
-    assert_same_rows(getattr(batch, name)(spark, sf_small), sf_small, sql)
+    assert_same_rows(run(spark, name, sf_small), sf_small, sql)

@@ -88,8 +88,44 @@ SELECT 'TOPUP-' || day AS key, CAST(sum(success) AS DOUBLE) AS value FROM facts
 """
 
 # Union of the four families.
-KV_SERVING_ROWS_SQL = (
-    _LABELLED
-    + "SELECT * FROM (" + _DAILY_ROWS + ") UNION ALL SELECT * FROM (" + _HOURLY_ROWS
+_FAMILY_ROWS = (
+    "SELECT * FROM (" + _DAILY_ROWS + ") UNION ALL SELECT * FROM (" + _HOURLY_ROWS
     + ") UNION ALL SELECT * FROM (" + _PROVINCE_ROWS + ") UNION ALL SELECT * FROM (" + _MINUTE_ROWS + ")"
 )
+
+KV_SERVING_ROWS_SQL = _LABELLED + _FAMILY_ROWS
+
+
+def serving_rows_sql(facts_sql: str, with_counters: bool = False) -> str:
+    """CTEs ``facts``, ``labelled`` and ``serving_rows`` (key, field, value) over
+    the facts of ``facts_sql``; counters ``TOPUP-<day>`` with a NULL field are
+    included on request. Ends without a trailing comma."""
+    counters = (
+        " UNION ALL SELECT 'TOPUP-' || day, CAST(NULL AS VARCHAR), CAST(sum(success) AS DOUBLE) FROM facts GROUP BY day"
+        if with_counters
+        else ""
+    )
+    return (
+        "WITH facts AS (" + facts_sql + "),\n"
+        "labelled AS (SELECT f.*, coalesce(d.province_name, f.province_code) AS province\n"
+        "             FROM facts f LEFT JOIN province_dim d ON f.province_code = d.province_code),\n"
+        "serving_rows AS (" + _FAMILY_ROWS + counters + ")\n"
+    )
+
+
+# The four families in one table, grouping columns outside a family NULL.
+KPI_FAMILIES_SQL = _LABELLED + """
+SELECT 'day' AS family, day, NULL::VARCHAR AS hour, NULL::VARCHAR AS minute, NULL::VARCHAR AS province,
+       CAST(count(*) AS BIGINT) AS total, CAST(sum(success) AS BIGINT) AS success,
+       CAST(sum(money) AS DOUBLE) AS money, CAST(sum(cost_ms) AS BIGINT) AS cost_ms
+FROM labelled GROUP BY day
+UNION ALL
+SELECT 'hour', day, hour, NULL, NULL, CAST(count(*) AS BIGINT), CAST(sum(success) AS BIGINT), NULL, NULL
+FROM labelled GROUP BY day, hour
+UNION ALL
+SELECT 'province', day, NULL, NULL, province, NULL, CAST(sum(success) AS BIGINT), NULL, NULL
+FROM labelled GROUP BY day, province
+UNION ALL
+SELECT 'minute', day, hour, minute, NULL, NULL, CAST(sum(success) AS BIGINT), CAST(sum(money) AS DOUBLE), NULL
+FROM labelled GROUP BY day, hour, minute
+"""

@@ -5,8 +5,8 @@ These statements compute the same rows as the Spark operators in
 serve as test oracles.
 """
 
-# Every distinct log position with its six fields decoded.
-DECODED_RECORDS_SQL = r"""
+# Every distinct log position of {source} with its six fields decoded.
+_DECODED_TEMPLATE = r"""
 SELECT topic, "partition", "offset", log_ts, value, parse_ok,
        json_extract_string(doc, '$.serviceName') AS serviceName,
        json_extract_string(doc, '$.bussinessRst') AS bussinessRst,
@@ -19,11 +19,21 @@ FROM (
   FROM (
     SELECT DISTINCT topic, "partition", "offset", log_ts, value,
            coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS parse_ok
-    FROM recharge_log
+    FROM {source}
   )
 )
 """
 
+DECODED_RECORDS_SQL = _DECODED_TEMPLATE.replace("{source}", "recharge_log")
+
+
+def facts_sql_over(source: str) -> str:
+    """Fact rows of the log rows of ``source`` (a table name or a subquery)."""
+    return (
+        RECHARGE_FACTS_SQL.replace(DECODED_RECORDS_SQL, _DECODED_TEMPLATE.replace("{source}", source))
+    )
+
+
 # Decoded records with the checks a recharge notification goes through.
 CHECKED_RECORDS_SQL = r"""
 SELECT *,
