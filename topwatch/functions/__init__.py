@@ -1,13 +1,14 @@
 """Column expressions built only from Spark's built-in functions."""
 
-from topwatch.functions.records import RECORD_FIELDS, parse_record, record_fields
+from topwatch.functions.records import CORRUPT_FIELD, RECORD_FIELDS, parse_record, record_is_object
 from topwatch.functions.times import ts17_is_valid, ts17_millis
 from topwatch.functions.numbers import exact_amount, int_text
 
 __all__ = [
     "RECORD_FIELDS",
     "parse_record",
-    "record_fields",
+    "record_is_object",
+    "CORRUPT_FIELD",
     "ts17_is_valid",
     "ts17_millis",
     "exact_amount",

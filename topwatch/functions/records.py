@@ -14,35 +14,23 @@ RECORD_FIELDS = (
     "provinceCode",
 )
 
-_CORRUPT = "_corrupt_record"
+CORRUPT_FIELD = "_corrupt_record"
 
 # Every field is read as text: a JSON string keeps its content, a JSON number
-# keeps its literal digits, JSON null and absent fields become NULL.
+# keeps its literal digits, JSON null and absent fields become NULL. Text that
+# is not a JSON object lands in the corrupt-record field instead.
 RECORD_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in RECORD_FIELDS]
-    + [StructField(_CORRUPT, StringType())]
+    [StructField(name, StringType()) for name in RECORD_FIELDS] + [StructField(CORRUPT_FIELD, StringType())]
 )
 
 
 def parse_record(value: Column) -> Column:
-    """Parse the record text into a struct of the six fields plus a parse flag.
-
-    ``parse_ok`` is true only for a JSON object; NULL, empty, truncated or
-    malformed text and other JSON types (arrays, strings, numbers) give false,
-    and then every field is NULL.
-    """
-    parsed = F.from_json(
-        value, RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    ok = F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
-    return F.struct(
-        *[F.when(ok, parsed[name]).alias(name) for name in RECORD_FIELDS],
-        ok.alias("parse_ok"),
-    )
-
-
-def record_fields(struct_col: str = "r") -> list[Column]:
-    """Select the fields of a struct made by :func:`parse_record` as columns."""
-    return [F.col(f"{struct_col}.{name}").alias(name) for name in RECORD_FIELDS] + [
-        F.col(f"{struct_col}.parse_ok").alias("parse_ok")
-    ]
+    """The record text parsed into a struct of the six fields plus the
+    corrupt-record field; NULL for NULL or blank text."""
+    return F.from_json(value, RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def record_is_object(value: Column, corrupt: Column) -> Column:
+    """True only when the text was a JSON object: not NULL, not blank, and not
+    set aside as corrupt (malformed, truncated, an array, a string, a number)."""
+    return F.coalesce(value.isNotNull() & value.rlike(r"\S") & corrupt.isNull(), F.lit(False))

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topwatch import settings
-from topwatch.functions import RECORD_FIELDS, exact_amount, parse_record, ts17_is_valid, ts17_millis
+from topwatch.functions import (
+    CORRUPT_FIELD,
+    RECORD_FIELDS,
+    exact_amount,
+    parse_record,
+    record_is_object,
+    ts17_is_valid,
+    ts17_millis,
+)
 from topwatch.functions.numbers import AMOUNT_TYPE
 
 POSITION = ["topic", "partition", "offset"]
@@ -51,12 +59,18 @@ REJECT_REASONS = (
 def decode(log: DataFrame) -> DataFrame:
     """Parse each log row's JSON text into the six record fields and ``parse_ok``.
 
-    The parse runs inside a generator, which filters cannot be pushed below,
-    so each record's text is parsed exactly once even when later filters test
-    the parsed fields. Copies of a position are kept; callers remove them once
-    rows are narrow.
+    The parse runs inside a generator that emits the parsed fields as its own
+    columns. Filters cannot be pushed below a generator, so each record's text
+    is parsed exactly once even when later filters test the parsed fields.
+    Copies of a position are kept; callers remove them once rows are narrow.
     """
-    return log.select(*log.columns, F.inline(F.array(parse_record(F.col("value")))))
+    parsed = log.select(*log.columns, F.inline(F.array(parse_record(F.col("value")))))
+    ok = record_is_object(F.col("value"), F.col(CORRUPT_FIELD))
+    return parsed.select(
+        *log.columns,
+        *[F.when(ok, F.col(name)).alias(name) for name in RECORD_FIELDS],
+        ok.alias("parse_ok"),
+    )
 
 
 def is_recharge(service: Column, service_name: str = settings.RECHARGE_SERVICE) -> Column:

@@ -33,12 +33,19 @@ LOG_SCHEMA = StructType(
 def log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the log files under ``path``, a folder or a single Parquet file."""
+    """Stream the log files under ``path``, a folder or a single Parquet file.
+
+    A single file is one bounded batch that may hold a single row group; its
+    rows are hash-partitioned on the position over all cores so the JSON parse
+    does not run in one task. A landing folder is read as it is, one split per
+    file or row group.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         folder, name = os.path.split(path)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        cores = spark.sparkContext.defaultParallelism
+        return stream.repartition(cores, "topic", "partition", "offset")
     return reader.parquet(path)

@@ -13,9 +13,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan over all cores when it has fewer splits than cores.
+
+    Parsing the log is CPU-bound; a small log stored as one or two Parquet row
+    groups would otherwise be parsed by one or two tasks. Such an input is at
+    most a few hundred MB, so the shuffle is cheap; a large log already has
+    far more splits than cores and is left untouched, never shuffled whole.
+    Partitioning on the position keeps the copies of a record together.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_recharge_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw log: one row per delivered record (copies of a position included)."""
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+    return spread_small_input(spark.read.parquet(path).select(*LOG_COLUMNS), ["topic", "partition", "offset"])
 
 
 def read_province_dim(spark: SparkSession, path: str) -> DataFrame:
