@@ -41,6 +41,8 @@ CASES = [
     ("wordcount_scan", wordcount_sql.WORDCOUNT_SCAN_SQL),
     ("wordcount_append", wordcount_sql.WORDCOUNT_APPEND_SQL),
     ("wordcount_delete", wordcount_sql.WORDCOUNT_DELETE_SQL),
+    ("wordcount_maintenance_job", wordcount_sql.WORDCOUNT_MAINTENANCE_SQL),
+    ("realtime_kpi_monitor", store_sql.REALTIME_KPI_MONITOR_SQL),
     ("running_totals", store_sql.RUNNING_TOTALS_SQL),
     ("serving_upsert", store_sql.SERVING_UPSERT_SQL),
     ("idle_expiry", store_sql.IDLE_EXPIRY_SQL),

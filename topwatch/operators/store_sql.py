@@ -102,3 +102,68 @@ SELECT coalesce(s.key, n.key) AS key,
 FROM counters s FULL OUTER JOIN fresh n ON s.key = n.key
 """
 )
+
+_SELECTED = "(SELECT DISTINCT * FROM (" + UNPROCESSED_ROWS_SQL + "))"
+
+_SESSIONS = (
+    "WITH all_facts AS (" + facts_sql_over(_SELECTED) + """),
+gaps AS (
+  SELECT *, CASE WHEN log_ts - lag(log_ts) OVER (PARTITION BY day ORDER BY log_ts) > INTERVAL 48 HOUR
+                 THEN 1 ELSE 0 END AS starts
+  FROM all_facts
+),
+sessions AS (
+  SELECT *, sum(starts) OVER (PARTITION BY day ORDER BY log_ts ROWS UNBOUNDED PRECEDING) AS session FROM gaps
+),
+days AS (
+  SELECT day, min(log_ts) AS first_ts, max(log_ts) AS last_ts, max(session) AS last_session
+  FROM sessions GROUP BY day
+)
+"""
+)
+
+# Facts of each day's last session of writes among the default group's unprocessed records.
+_LAST_SESSION_FACTS = (
+    _SESSIONS
+    + """SELECT s.topic, s."partition", s."offset", s.log_ts, s.day, s.hour, s.minute, s.province_code,
+       s.success, s.money, s.cost_ms
+FROM sessions s JOIN days d ON s.day = d.day AND s.session = d.last_session
+"""
+)
+
+# The serving store the KPI monitor leaves: stored A- to D- values still live
+# at the day's first write (and never interrupted by a 48-hour gap) plus the
+# sums of the day's last session, for days written within 48 hours of the
+# latest arrival read; untouched stored keys while still live then.
+REALTIME_KPI_MONITOR_SQL = (
+    serving_rows_sql(_LAST_SESSION_FACTS)
+    + ","
+    + _STORED
+    + ","
+    + _HASH_STORED
+    + """,
+clock AS (SELECT max(log_ts) AS clock_end FROM """ + _SELECTED + """),
+days AS (
+  SELECT day, min(log_ts) AS first_ts, max(log_ts) AS last_ts,
+         max(CASE WHEN gap > INTERVAL 48 HOUR THEN 1 ELSE 0 END) AS interrupted
+  FROM (SELECT day, log_ts, log_ts - lag(log_ts) OVER (PARTITION BY day ORDER BY log_ts) AS gap
+        FROM (""" + facts_sql_over(_SELECTED) + """))
+  GROUP BY day
+),
+kept_stored AS (
+  SELECT s.key, s.field, s.value FROM hash_stored s LEFT JOIN days d ON d.day = substr(s.key, 3)
+  WHERE CASE WHEN d.day IS NOT NULL
+             THEN d.interrupted = 0 AND (s.expire_at IS NULL OR s.expire_at > d.first_ts)
+                  AND (SELECT clock_end FROM clock) - d.last_ts <= INTERVAL 48 HOUR
+             ELSE s.expire_at IS NULL OR s.expire_at > (SELECT clock_end FROM clock) END
+),
+live_new AS (
+  SELECT n.* FROM serving_rows n JOIN days d ON d.day = substr(n.key, 3)
+  WHERE (SELECT clock_end FROM clock) - d.last_ts <= INTERVAL 48 HOUR
+)
+SELECT coalesce(s.key, n.key) AS key, coalesce(s.field, n.field) AS field,
+       CASE WHEN s.key IS NOT NULL AND s.value IS NULL THEN NULL
+            ELSE coalesce(s.value, 0) + coalesce(n.value, 0) END AS value
+FROM kept_stored s FULL OUTER JOIN live_new n ON s.key = n.key AND s.field = n.field
+"""
+)

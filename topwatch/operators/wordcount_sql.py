@@ -27,3 +27,17 @@ WORDCOUNT_DELETE_SQL = """
 SELECT words, "count" FROM wordcount w
 WHERE NOT EXISTS (SELECT 1 FROM wordcount_edits e WHERE e.action = 'delete' AND e.words = w.words)
 """
+
+# The table after all edits: a row survives unless a delete of its exact word
+# comes after the row appeared (stored rows appear before every edit).
+WORDCOUNT_MAINTENANCE_SQL = _COMMITTED_INSERTS + """,
+all_rows AS (
+  SELECT words, "count", CAST(NULL AS BIGINT) AS applied_at FROM wordcount
+  UNION ALL SELECT words, "count", applied_at FROM committed
+)
+SELECT words, "count" FROM all_rows r
+WHERE NOT EXISTS (
+  SELECT 1 FROM wordcount_edits d
+  WHERE d.action = 'delete' AND d.words = r.words AND (r.applied_at IS NULL OR d.edit_id > r.applied_at)
+)
+"""
