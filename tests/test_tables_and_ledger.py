@@ -153,3 +153,13 @@ def test_running_totals_of_two_batches_equal_their_union(spark):
     two = {(r["key"], r["field"]): r["value"] for r in store.add_to_stored(step, b2).collect()}
     one = {(r["key"], r["field"]): r["value"] for r in store.add_to_stored(stored, b1.unionByName(b2)).collect()}
     assert two == one == {("A-1", "total"): 10.0, ("A-1", "bad"): None, ("TOPUP-1", None): 5.0}
+
+
+def test_kafka_starting_offsets_lists_every_partition(spark):
+    import json
+
+    from topwatch.sources import kafka_starting_offsets
+
+    positions = spark.createDataFrame([("a", 0, 15), ("gone", 1, 3)], "topic string, partition int, next_offset bigint")
+    partitions = spark.createDataFrame([("a", 0), ("a", 1), ("b", 0), ("a", 0)], "topic string, partition int")
+    assert json.loads(kafka_starting_offsets(positions, partitions)) == {"a": {"0": 15, "1": -2}, "b": {"0": -2}}

@@ -11,10 +11,12 @@ from topwatch.sources.tables import (
     read_wordcount_edits,
     table_path,
 )
-from topwatch.sources.streams import log_stream
+from topwatch.sources.streams import kafka_log_stream, kafka_starting_offsets, log_stream
 
 __all__ = [
     "LOG_COLUMNS",
+    "kafka_log_stream",
+    "kafka_starting_offsets",
     "log_stream",
     "read_kpi_store",
     "read_offset_ledger",

@@ -7,9 +7,11 @@ cluster with Kafka the same jobs take ``spark.readStream.format("kafka")`` with
 same five columns.
 """
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -49,3 +51,55 @@ def log_stream(
         cores = spark.sparkContext.defaultParallelism
         return stream.repartition(cores, "topic", "partition", "offset")
     return reader.parquet(path)
+
+
+def kafka_log_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: list[str] | tuple[str, ...],
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """The log straight from Kafka, as the same five columns.
+
+    Needs the Spark Kafka connector on the classpath. ``starting_offsets`` is
+    ``earliest`` or the JSON built by :func:`kafka_starting_offsets`; it only
+    applies to a new checkpoint, after which the checkpoint is the authority.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+        .option("failOnDataLoss", "false")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("log_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def kafka_starting_offsets(group_positions: DataFrame, partitions: DataFrame) -> str:
+    """``startingOffsets`` JSON for Kafka from one group's stored positions.
+
+    Kafka wants every partition listed: ``partitions`` (``topic``,
+    ``partition``) names them all, and partitions without a stored position
+    get ``-2`` (earliest). The result has one entry per log partition, a few
+    thousand at most, so it is built on the driver.
+    """
+    rows = (
+        partitions.select("topic", "partition")
+        .distinct()
+        .join(group_positions.select("topic", "partition", "next_offset"), ["topic", "partition"], "left")
+        .collect()
+    )
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        position = r["next_offset"] if r["next_offset"] is not None else -2
+        offsets.setdefault(r["topic"], {})[str(r["partition"])] = int(position)
+    return json.dumps(offsets, sort_keys=True)
