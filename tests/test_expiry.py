@@ -1,6 +1,5 @@
 """Idle expiry on the arrival clock, checked against an event-by-event replay."""
 
-from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest

@@ -1,14 +1,12 @@
 """Word-count edits against a one-edit-at-a-time replay, ledger upserts, the
 incremental-run law and replay safety of the serving-store upsert."""
 
-import os
 from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import record, write_tables
 from topwatch.operators import offsets, store, wordcount
 from topwatch.plans import runs
 

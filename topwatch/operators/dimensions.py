@@ -23,13 +23,20 @@ def province_dimension(dim: DataFrame) -> DataFrame:
     return dim.select("province_code", "province_name")
 
 
-def label_provinces(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def province_lookup_side(dim: DataFrame) -> DataFrame:
+    """The dimension prepared for lookups: broadcast after a size check."""
+    return broadcast_if_small(province_dimension(dim))
+
+
+def label_provinces(facts: DataFrame, dim: DataFrame, prepared: bool = False) -> DataFrame:
     """Add ``province``: the display name of an exactly equal code, else the code.
 
     The lookup side is a broadcast after a size check, so the join adds no
-    shuffle of the facts. Codes sharing a name get the same label.
+    shuffle of the facts. Codes sharing a name get the same label. Pass
+    ``prepared=True`` with the result of :func:`province_lookup_side` to skip
+    the check, as a stream does for each micro-batch.
     """
-    lookup = broadcast_if_small(province_dimension(dim))
+    lookup = dim if prepared else province_lookup_side(dim)
     return facts.join(lookup, on="province_code", how="left").withColumn(
         "province", F.coalesce(F.col("province_name"), F.col("province_code"))
     ).drop("province_name")

@@ -228,17 +228,24 @@ def start_realtime_kpi_monitor(
     sums_root, bounds_root, clock_root = f"{folder}/sums", f"{folder}/bounds", f"{folder}/clock"
     store_root, ledger_root, quarantine_root = f"{folder}/store", f"{folder}/ledger", f"{folder}/quarantine"
 
+    lookup = dimensions.province_lookup_side(dim)
+
     def empty(schema: str):
         return lambda: spark.createDataFrame([], schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        classified = records.classify(batch).persist()
         try:
-            classified = records.classify(batch)
-            facts = records.facts_of(classified).withColumn("hour_bucket", expiry.arrival_hour())
-            storage.write_snapshot(records.rejects_of(classified), quarantine_root, batch_id)
+            facts = (
+                classified.where(F.col("outcome") == "fact")
+                .select(*records.FACT_COLUMNS)
+                .withColumn("hour_bucket", expiry.arrival_hour())
+            )
+            rejects = classified.where(F.col("outcome") == "reject").select(*records.REJECT_COLUMNS)
+            storage.write_snapshot(rejects, quarantine_root, batch_id)
 
-            labelled = dimensions.label_provinces(facts, dim)
+            labelled = dimensions.label_provinces(facts, lookup, prepared=True)
             rows = serving.family_rows(kpis.kpi_families(labelled, by=("hour_bucket",)), by=("hour_bucket",))
             rows = rows.withColumn("day", F.substring(F.col("key"), 3, 100))
             sums = read_version_below(spark, sums_root, batch_id, empty(_SUMS_SCHEMA)).unionByName(
@@ -269,6 +276,7 @@ def start_realtime_kpi_monitor(
             base_ledger = ledger if previous_ledger is None else _as_stored_ledger(previous_ledger)
             storage.write_snapshot(offsets.offset_ledger_upsert(base_ledger, batch, group), ledger_root, batch_id)
         finally:
+            classified.unpersist()
             batch.unpersist()
 
     writer = (
