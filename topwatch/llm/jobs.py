@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topwatch.llm.exact_duplicates import exact_duplicates
 from topwatch.llm.near_duplicates import near_duplicates
+from topwatch.llm.packing import pack
+from topwatch.llm.tokens import token_pieces
+
+SEQUENCE_LENGTH = 2048
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,3 +22,21 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have a Jaccard similarity of 0.85 or more."""
     return near_duplicates(_documents(spark, tables_dir), size=3, percent=85)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each group of texts that are identical but for white space."""
+    return exact_duplicates(_documents(spark, tables_dir))
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """Content of the tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document, or piece of a long one, in sequences of at most 2,048 tokens."""
+    pieces = token_pieces(_documents(spark, tables_dir), tokenizer_json(), SEQUENCE_LENGTH)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pack(pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32")), SEQUENCE_LENGTH)
