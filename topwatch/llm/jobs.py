@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topwatch.llm.exact_duplicates import exact_duplicates
+from topwatch.llm.language import fit_languages, identify_language
+from topwatch.llm.licenses import find_licenses
+from topwatch.llm.mixing import with_rates
 from topwatch.llm.near_duplicates import near_duplicates
 from topwatch.llm.packing import pack
+from topwatch.llm.quality import select_by_quality
+from topwatch.llm.repeated_lines import drop_repeated_lines
+from topwatch.llm.repeated_passages import repeated_passages
+from topwatch.llm.simhash import fingerprint_documents
 from topwatch.llm.tokens import token_pieces
 
 SEQUENCE_LENGTH = 2048
@@ -40,3 +47,42 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = token_pieces(_documents(spark, tables_dir), tokenizer_json(), SEQUENCE_LENGTH)
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pack(pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32")), SEQUENCE_LENGTH)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of them; `held_out` marks the others."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out).select("text", "lang"))
+    named = docs.select("doc_id", held_out.alias("held_out"), identify_language(docs, model).alias("found"))
+    return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraphs that are licence notices, with their families."""
+    return find_licenses(_documents(spark, tables_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without runs of lines that stand in an earlier one."""
+    return drop_repeated_lines(_documents(spark, tables_dir))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return fingerprint_documents(_documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate at which each document is drawn so that sources, languages and topics get their target weights."""
+    return with_rates(_documents(spark, tables_dir)).select("doc_id", "source", "lang", "_mix.*")
+
+
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents resemble those labelled good."""
+    return select_by_quality(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def passages_in_several_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of documents that repeat 50 words or more of the corpus."""
+    return repeated_passages(_documents(spark, tables_dir))

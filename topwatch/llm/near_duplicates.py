@@ -3,7 +3,8 @@
 1. Documents with the same set of shingles form one class; only one of each class goes on.
 2. A class keeps the `SKETCH` smallest values of one hash function over its shingles. Similar sets keep
    mostly the same values, so their inverted lists bring them together. Each class enters only the
-   lists of its `LISTED` rarest values: two sets that share more than `SKETCH - LISTED` values meet in one.
+   lists of its rarest values only: half of them for a similarity of 0.85, so that two sets meet unless
+   half of their values differ, three times as many as expected at most.
 3. Pairs from short lists are filtered by the similarity that the two sketches estimate, then
    confirmed on the full sets.
 4. Long lists come from passages or whole texts with many different copies. The classes that such lists
@@ -26,7 +27,6 @@ from topwatch.llm.links import connected_components, saved
 from topwatch.llm.text import mix, ragged, shingle_set, slices, words
 
 SKETCH = 32
-LISTED = 16
 LONG_LIST = 100
 BLOCK = 400
 
@@ -86,6 +86,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs `a`, `b` from short lists that may be similar, and `grp`, `id` of classes that long lists connect."""
+    most = -(-SKETCH * (100 - percent) // 30)
     entries = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
     often = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     listed = saved(
@@ -93,7 +94,7 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         .groupBy("id", "n_shingles")
         .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("common"), F.count("*").alias("shared"))
         # values that no other class keeps are the rarest and fill the first places
-        .withColumn("places", F.greatest(F.lit(0), F.lit(LISTED) - F.least("n_shingles", F.lit(SKETCH)) + F.col("shared")).cast("int"))
+        .withColumn("places", F.greatest(F.lit(0), F.lit(most) - F.least("n_shingles", F.lit(SKETCH)) + F.col("shared")).cast("int"))
         .withColumn("places", F.when(F.col("n_shingles") < SKETCH, F.col("shared")).otherwise(F.col("places")).cast("int"))
         .select("id", "n_shingles", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("c"))
         .select("id", "n_shingles", "c.n", "c.value")

@@ -105,3 +105,15 @@ def _packed(dealt: DataFrame, capacity: int, turn: int) -> DataFrame:
         )
 
     return dealt.groupBy("part").applyInArrow(one, "row long, size int, sequence_id long, offset long, open boolean")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """`sequence_id`, `doc_ids`, `starts`, `ids`: the packed pieces (`doc_id`, `ids` binary) of each sequence in order.
+
+    `starts` has each piece's offset, so that attention can be kept within documents.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    whole = F.aggregate("pieces", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
+    return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
+        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("starts"), whole.alias("ids")
+    )
