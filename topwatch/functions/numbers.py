@@ -8,10 +8,10 @@ from pyspark.sql.types import DecimalType
 AMOUNT_TYPE = DecimalType(18, 4)
 
 # A decimal numeral: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # An integer numeral: optional sign and digits.
-_INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+_INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 
 def exact_amount(text: Column) -> Column:
@@ -21,6 +21,11 @@ def exact_amount(text: Column) -> Column:
     return F.when(trimmed.rlike(_DECIMAL_NUMERAL), trimmed.try_cast(AMOUNT_TYPE))
 
 
+def number_text(text: Column) -> Column:
+    """Text to DOUBLE; NULL when it is not a numeral (NaN, Infinity, ``5d``, words)."""
+    return F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
+
+
 def int_text(text: Column) -> tuple[Column, Column]:
     """Text to INT after trimming spaces.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The six top-level fields the jobs read, with their exact, case-sensitive names.
 RECORD_FIELDS = (
@@ -14,23 +14,23 @@ RECORD_FIELDS = (
     "provinceCode",
 )
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Every field is read as text: a JSON string keeps its content, a JSON number
-# keeps its literal digits, JSON null and absent fields become NULL. Text that
-# is not a JSON object lands in the corrupt-record field instead.
-RECORD_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in RECORD_FIELDS] + [StructField(CORRUPT_FIELD, StringType())]
-)
+# its value, JSON null and absent fields become NULL.
+RECORD_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in RECORD_FIELDS]))
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_record(value: Column) -> Column:
-    """The record text parsed into a struct of the six fields plus the
-    corrupt-record field; NULL for NULL or blank text."""
-    return F.from_json(value, RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """The record text as an array with one struct of the six fields.
+
+    The text is read as the only element of a JSON array, so anything beside
+    one object shows: text after it, a second object, or no object at all.
+    Those give NULL or an array of another length, or a NULL element.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), RECORD_SCHEMA, STRICT)
 
 
-def record_is_object(value: Column, corrupt: Column) -> Column:
-    """True only when the text was a JSON object: not NULL, not blank, and not
-    set aside as corrupt (malformed, truncated, an array, a string, a number)."""
-    return F.coalesce(value.isNotNull() & value.rlike(r"\S") & corrupt.isNull(), F.lit(False))
+def record_is_object(parsed: Column) -> Column:
+    """True only when the text was exactly one JSON object."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))

@@ -25,7 +25,7 @@ def ts17_is_valid(text: Column, whole: bool = False) -> Column:
     With ``whole`` the text must be exactly those 17 digits. The month must be
     01-12, the day must exist, hours 00-23, minutes and seconds 00-59.
     """
-    pattern = "^[0-9]{17}$" if whole else "^[0-9]{17}"
+    pattern = r"^[0-9]{17}\z" if whole else "^[0-9]{17}"
     check = (
         text.rlike(pattern)
         & _date(text).isNotNull()

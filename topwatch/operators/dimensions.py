@@ -3,41 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topwatch import settings
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is joined by
-    an ordinary shuffle join instead, which adaptive execution may still turn
-    into a broadcast once it has measured the real size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def province_dimension(dim: DataFrame) -> DataFrame:
     """Code to display-name pairs, unchanged. Any table of this shape will do."""
     return dim.select("province_code", "province_name")
 
 
-def province_lookup_side(dim: DataFrame) -> DataFrame:
-    """The dimension prepared for lookups: broadcast after a size check."""
-    return broadcast_if_small(province_dimension(dim))
-
-
-def label_provinces(facts: DataFrame, dim: DataFrame, prepared: bool = False) -> DataFrame:
+def label_provinces(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Add ``province``: the display name of an exactly equal code, else the code.
 
-    The lookup side is a broadcast after a size check, so the join adds no
-    shuffle of the facts. Codes sharing a name get the same label. Pass
-    ``prepared=True`` with the result of :func:`province_lookup_side` to skip
-    the check, as a stream does for each micro-batch.
+    Codes sharing a name get the same label. Spark ships the dimension to all
+    tasks while it is below its broadcast threshold in bytes.
     """
-    lookup = dim if prepared else province_lookup_side(dim)
-    return facts.join(lookup, on="province_code", how="left").withColumn(
+    return facts.join(province_dimension(dim), on="province_code", how="left").withColumn(
         "province", F.coalesce(F.col("province_name"), F.col("province_code"))
     ).drop("province_name")
 

@@ -130,7 +130,7 @@ def expiring_store(
     )
     stored = (
         hash_keys_only(stored_values(store))
-        .withColumn("day", F.substring(F.col("key"), 3, 100))
+        .withColumn("day", F.expr("substring(key, 3)"))
         .select("day", "key", "field", "value", "expire_at", F.lit(True).alias("from_store"))
     )
     stored_with_day = stored.join(days, on="day", how="left")

@@ -5,7 +5,7 @@ rows before the shuffle, so a hot day, hour or province costs no more than
 any other. A bucket with only failures keeps its row with zero successes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,30 @@ def order_count(facts: DataFrame) -> DataFrame:
     return facts.agg(_total())
 
 
+def kpi_success_rate(labelled_facts: DataFrame) -> DataFrame:
+    """Orders and success rate per day and province, provinces ranked by their share of failures.
+
+    Rank 1 has the greatest share of its day; equal shares get equal ranks.
+    """
+    sums = labelled_facts.groupBy("day", "province").agg(_total(), F.sum("success").cast("bigint").alias("success"))
+    failed = (F.col("total") - F.col("success")) / F.col("total")
+    return sums.select(
+        "*",
+        (F.col("success") / F.col("total")).alias("success_rate"),
+        F.rank().over(Window.partitionBy("day").orderBy(failed.desc())).alias("failure_rank"),
+    )
+
+
+def latency_percentiles(facts: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile of the latency of successful orders per day and hour.
+
+    Each is a latency that occurs, at most a ten-thousandth of the orders away from its exact place.
+    """
+    places = F.percentile_approx("cost_ms", [0.5, 0.95, 0.99], 10_000)
+    found = facts.where("success = 1").groupBy("day", "hour").agg(places.alias("p"))
+    return found.select("day", "hour", *(F.col("p")[i].alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))))
+
+
 FAMILY_COLUMNS = ["family", "day", "hour", "minute", "province", "total", "success", "money", "cost_ms"]
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topwatch import settings
-from topwatch.operators.dimensions import broadcast_if_small
 
 LEDGER_COLUMNS = ["topic", "partition", "next_offset", "group_id"]
 
@@ -52,9 +51,7 @@ def unprocessed_records(log: DataFrame, ledger: DataFrame, group: str = settings
     removed once rows are narrow. Works the same on a streaming log, where it
     is a stream-static join.
     """
-    positions = broadcast_if_small(
-        offset_ledger_scan(ledger, group).select("topic", "partition", "next_offset")
-    )
+    positions = offset_ledger_scan(ledger, group).select("topic", "partition", "next_offset")
     selected = log.join(positions, on=["topic", "partition"], how="left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     )

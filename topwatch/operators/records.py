@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from topwatch import settings
 from topwatch.functions import (
-    CORRUPT_FIELD,
     RECORD_FIELDS,
     exact_amount,
     parse_record,
@@ -59,16 +58,16 @@ REJECT_REASONS = (
 def decode(log: DataFrame) -> DataFrame:
     """Parse each log row's JSON text into the six record fields and ``parse_ok``.
 
-    The parse runs inside a generator that emits the parsed fields as its own
-    columns. Filters cannot be pushed below a generator, so each record's text
+    The parse runs inside a generator that emits the parsed record as its own
+    column. Filters cannot be pushed below a generator, so each record's text
     is parsed exactly once even when later filters test the parsed fields.
     Copies of a position are kept; callers remove them once rows are narrow.
     """
-    parsed = log.select(*log.columns, F.inline(F.array(parse_record(F.col("value")))))
-    ok = record_is_object(F.col("value"), F.col(CORRUPT_FIELD))
+    parsed = log.select(*log.columns, F.explode(F.array(parse_record(F.col("value")))).alias("parsed"))
+    ok = record_is_object(F.col("parsed"))
     return parsed.select(
         *log.columns,
-        *[F.when(ok, F.col(name)).alias(name) for name in RECORD_FIELDS],
+        *[F.when(ok, F.get("parsed", F.lit(0))[name]).alias(name) for name in RECORD_FIELDS],
         ok.alias("parse_ok"),
     )
 

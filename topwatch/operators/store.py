@@ -8,10 +8,11 @@ needs no join of the large side and never reads a group into one task.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topwatch import settings
+from topwatch.functions import number_text
 
 STORE_COLUMNS = ["key", "field", "value", "expire_at"]
 
@@ -28,7 +29,7 @@ def stored_values(store: DataFrame) -> DataFrame:
     return store.dropDuplicates(["key", "field"]).select(
         "key",
         "field",
-        F.col("value").try_cast("double").alias("value"),
+        number_text(F.col("value").cast("string")).alias("value"),
         F.col("value").isNotNull().alias("stored"),
         "expire_at",
     )
@@ -92,10 +93,10 @@ def serving_upsert(store: DataFrame, new_rows: DataFrame, written_at: datetime)
             F.max("rank").alias("written"),
         )
     )
-    written_keys = fresh.select("key").distinct().withColumn("key_written", F.lit(True))
-    return merged.join(written_keys, on="key", how="left").select(
+    key_written = F.max("written").over(Window.partitionBy("key")) == 1
+    return merged.select(
         "key",
         "field",
         F.col("kept.value").alias("value"),
-        F.when(F.col("key_written"), expires).otherwise(F.col("kept.expire_at")).alias("expire_at"),
+        F.when(key_written, expires).otherwise(F.col("kept.expire_at")).alias("expire_at"),
     )

@@ -182,8 +182,30 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored KPI and counter totals plus the sums of the whole log as one batch."""
     t = Tables(spark, tables_dir)
     facts = dimensions.label_provinces(records.recharge_facts(t.recharge_log()), t.province_dim())
-    rows = serving.family_rows(kpis.kpi_families(facts))
-    counters = serving.kv_day_counter(kpis.daily_success_count(facts)).select(
-        "key", F.lit(None).cast("string").alias("field"), "value"
+    rows = serving.family_rows(kpis.kpi_families(facts)).select("key", "field", F.col("value").cast("double").alias("value"))
+    # A day's counter is its success total under another key, so the log is read once for both.
+    counter = F.struct(
+        F.concat(F.lit(f"{settings.COUNTER_PREFIX}-"), F.expr("substring(key, 3)")).alias("key"),
+        F.lit(None).cast("string").alias("field"),
+        "value",
     )
-    return store.add_to_stored(t.kpi_store(), rows.unionByName(counters))
+    daily = F.col("key").startswith(settings.DAILY_KEY_PREFIX) & (F.col("field") == "success")
+    own = F.struct("key", "field", "value")
+    return store.add_to_stored(
+        t.kpi_store(), rows.select(F.inline(F.when(daily, F.array(own, counter)).otherwise(F.array(own))))
+    )
+
+
+def kpi_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four KPI families by day, hour, province and minute from one pass over the log."""
+    return kpis.kpi_families(_labelled_facts(spark, tables_dir)).withColumn("money", F.col("money").cast("double"))
+
+
+def kpi_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order volume and success rate per day and province, to see where orders fail."""
+    return kpis.kpi_success_rate(_labelled_facts(spark, tables_dir))
+
+
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing times per day and hour for alerting."""
+    return kpis.latency_percentiles(_facts(spark, tables_dir))

@@ -68,7 +68,16 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def latest_version_below(spark: SparkSession, root: str, below: int) -> int | None:
-    """Greatest complete version smaller than ``below``, or None."""
+    """Greatest complete version smaller than ``below``, or None.
+
+    A stream writes every version in turn, so the one just below is there and
+    is the only one looked up; only after a gap are the others listed.
+    """
+    if below <= 0:
+        return None
+    fs, done, _ = _fs(spark, f"{snapshot_path(root, below - 1)}/_SUCCESS")
+    if fs.exists(done):
+        return below - 1
     versions = [v for v in complete_versions(spark, root) if v < below]
     return versions[-1] if versions else None
 

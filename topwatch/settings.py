@@ -27,6 +27,3 @@ IDLE_TIMEOUT = timedelta(hours=48)
 # Topics subscribed by default, and the consumer group of the KPI monitor.
 DEFAULT_TOPICS = ("topup.notify", "topup.gateway")
 DEFAULT_GROUP = "kpi-monitor-000"
-
-# Largest row count of a lookup table that is shipped to every task.
-BROADCAST_MAX_ROWS = 100_000

@@ -8,7 +8,6 @@ same five columns.
 """
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +34,13 @@ LOG_SCHEMA = StructType(
 def log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the log files under ``path``, a folder or a single Parquet file.
-
-    A single file is one bounded batch that may hold a single row group; its
-    rows are hash-partitioned on the position over all cores so the JSON parse
-    does not run in one task. A landing folder is read as it is, one split per
-    file or row group.
-    """
+    """Stream the Parquet log files at ``path``, a landing folder or one file."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-        cores = spark.sparkContext.defaultParallelism
-        return stream.repartition(cores, "topic", "partition", "offset")
-    return reader.parquet(path)
+    # As a pattern with one choice, a path may name a file or a folder in any file system.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}" if folder else f"{{{name}}}")
 
 
 def kafka_log_stream(
@@ -59,19 +49,22 @@ def kafka_log_stream(
     topics: list[str] | tuple[str, ...],
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """The log straight from Kafka, as the same five columns.
 
     Needs the Spark Kafka connector on the classpath. ``starting_offsets`` is
     ``earliest`` or the JSON built by :func:`kafka_starting_offsets`; it only
     applies to a new checkpoint, after which the checkpoint is the authority.
+    If Kafka has deleted offsets that were not read yet, the query fails; only
+    ``fail_on_data_loss=False`` lets it go on without them.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

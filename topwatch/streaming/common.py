@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from topwatch.operators import records
 from topwatch.plans import storage
 
-# How long a run-to-completion query may take before it is reported stuck.
-RUN_TIMEOUT_SECONDS = 3600
-
 
 def stream_facts(log: DataFrame, **options) -> DataFrame:
     """Fact rows of a streaming log, one per position across all batches.
@@ -43,15 +40,17 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def run_to_end(query: StreamingQuery, timeout: int = RUN_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query and surface its failure, if any."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout} s")
-    error = query.exception()
-    if error is not None:
-        raise error
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries, however long they take.
+
+    The failure of one is raised after the others have been stopped.
+    """
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def upsert_by_keys(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:

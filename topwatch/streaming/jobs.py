@@ -78,8 +78,7 @@ def start_facts_stream_write(log: DataFrame, folder: str, trigger: dict | None =
 
 def facts_stream_write(spark: SparkSession, log_path: str, folder: str | None = None) -> DataFrame:
     folder = folder or storage.new_run_folder(spark, "facts_stream_write")
-    for query in start_facts_stream_write(log_stream(spark, log_path), folder):
-        run_to_end(query)
+    run_to_end(*start_facts_stream_write(log_stream(spark, log_path), folder))
     return read_fact_table(spark, folder)
 
 
@@ -150,6 +149,11 @@ def late_rows(spark: SparkSession, log_path: str, folder: str | None = None) ->
     )
 
 
+def _stored_counters(stored: DataFrame, prefix: str) -> DataFrame:
+    """Stored counters of one prefix; others belong to other jobs."""
+    return store.counter_keys_only(store.stored_values(stored)).where(F.col("key").startswith(f"{prefix}-"))
+
+
 def start_daily_success_counter(
     spark: SparkSession,
     log: DataFrame,
@@ -163,7 +167,7 @@ def start_daily_success_counter(
     touched into the snapshot table ``<folder>/counters``."""
     counts = kpis.daily_success_count(stream_facts(log))
     root = f"{folder}/counters"
-    baseline = store.counter_keys_only(store.stored_values(stored)).select(
+    baseline = _stored_counters(stored, prefix).select(
         "key", F.col("value").alias("stored_value"), F.lit(True).alias("has_stored")
     )
 
@@ -193,7 +197,7 @@ def daily_success_counter_job(
     run_to_end(start_daily_success_counter(spark, log_stream(spark, log_path), stored, folder, prefix))
     result = storage.read_latest(spark, f"{folder}/counters")
     if result is None:
-        result = store.counter_keys_only(store.stored_values(stored))
+        result = _stored_counters(stored, prefix)
     return result.select("key", F.col("value").cast("double"))
 
 
@@ -228,8 +232,6 @@ def start_realtime_kpi_monitor(
     sums_root, bounds_root, clock_root = f"{folder}/sums", f"{folder}/bounds", f"{folder}/clock"
     store_root, ledger_root, quarantine_root = f"{folder}/store", f"{folder}/ledger", f"{folder}/quarantine"
 
-    lookup = dimensions.province_lookup_side(dim)
-
     def empty(schema: str):
         return lambda: spark.createDataFrame([], schema)
 
@@ -245,9 +247,9 @@ def start_realtime_kpi_monitor(
             rejects = classified.where(F.col("outcome") == "reject").select(*records.REJECT_COLUMNS)
             storage.write_snapshot(rejects, quarantine_root, batch_id)
 
-            labelled = dimensions.label_provinces(facts, lookup, prepared=True)
+            labelled = dimensions.label_provinces(facts, dim)
             rows = serving.family_rows(kpis.kpi_families(labelled, by=("hour_bucket",)), by=("hour_bucket",))
-            rows = rows.withColumn("day", F.substring(F.col("key"), 3, 100))
+            rows = rows.withColumn("day", F.expr("substring(key, 3)"))
             sums = read_version_below(spark, sums_root, batch_id, empty(_SUMS_SCHEMA)).unionByName(
                 expiry.hourly_serving_sums(rows)
             ).groupBy("day", "hour_bucket", "key", "field").agg(F.sum("value").cast("decimal(38,4)").alias("value"))
@@ -264,12 +266,15 @@ def start_realtime_kpi_monitor(
             storage.write_snapshot(clock, clock_root, batch_id)
 
             clock_end = spark.read.parquet(storage.snapshot_path(clock_root, batch_id)).first()[0]
-            published = expiry.expiring_store(
-                spark.read.parquet(storage.snapshot_path(sums_root, batch_id)),
-                spark.read.parquet(storage.snapshot_path(bounds_root, batch_id)),
-                stored,
-                clock_end,
-            )
+            if clock_end is None:
+                published = _untouched_store(stored)
+            else:
+                published = expiry.expiring_store(
+                    spark.read.parquet(storage.snapshot_path(sums_root, batch_id)),
+                    spark.read.parquet(storage.snapshot_path(bounds_root, batch_id)),
+                    stored,
+                    clock_end,
+                )
             storage.write_snapshot(published, store_root, batch_id)
 
             previous_ledger = read_version_below(spark, ledger_root, batch_id, lambda: None)
@@ -287,6 +292,11 @@ def start_realtime_kpi_monitor(
     return with_trigger(writer, trigger).start()
 
 
+def _untouched_store(stored: DataFrame) -> DataFrame:
+    """The stored KPIs while no record has been read: no time has passed on the log's clock."""
+    return store.hash_keys_only(store.stored_values(stored)).select("key", "field", "value")
+
+
 def _as_stored_ledger(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("topic").alias("topicName"),
@@ -309,7 +319,7 @@ def realtime_kpi_monitor(
     run_to_end(start_realtime_kpi_monitor(spark, log_stream(spark, log_path), ledger, dim, stored, folder, group))
     result = storage.read_latest(spark, f"{folder}/store")
     if result is None:
-        return spark.createDataFrame([], "key string, field string, value double")
+        return _untouched_store(stored)
     return result.select("key", "field", "value")
 
 
