@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, longest: int, end_id: int
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_json)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=8 << 20):
                 ids, rows = known.encode(part.column("text"))
                 out = []
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), rows[:-1].tolist(), rows[1:].tolist(), strict=True):
