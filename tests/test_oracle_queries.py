@@ -4,7 +4,7 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same_rows
-from topwatch.operators import kpis_sql, offsets_sql, records_sql, store_sql, wordcount_sql
+from topwatch.operators import diagnostics_sql, kpis_sql, offsets_sql, records_sql, store_sql, wordcount_sql
 from topwatch.plans import batch, runs
 from topwatch.streaming import jobs_sql
 
@@ -52,6 +52,12 @@ CASES = [
     ("facts_stream_write", jobs_sql.FACTS_STREAM_WRITE_SQL),
     ("stream_kpis", jobs_sql.STREAM_KPIS_SQL),
     ("late_rows", jobs_sql.LATE_ROWS_SQL),
+    ("consumer_lag", diagnostics_sql.CONSUMER_LAG_SQL),
+    ("resent_orders", diagnostics_sql.RESENT_ORDERS_SQL),
+    ("failure_codes", diagnostics_sql.FAILURE_CODES_SQL),
+    ("failure_streaks", diagnostics_sql.FAILURE_STREAKS_SQL),
+    ("kpi_store_audit", diagnostics_sql.KPI_STORE_AUDIT_SQL),
+    ("kpi_store_publish", diagnostics_sql.KPI_STORE_PUBLISH_SQL),
 ]
 
 

@@ -108,7 +108,7 @@ def expiring_store(
     ``clock_end``: the greatest arrival time read.
 
     A stored key keeps counting only if it was still live at the day's first
-    new write (its ``expire_at`` after that write) and the day's writes never
+    new write (its ``expire_at`` not before that write) and the day's writes never
     paused for more than 48 hours; otherwise the day restarts from zero at its
     last session. Days whose last write is more than 48 hours before
     ``clock_end`` are gone, and stored keys no fact touched stay only if they
@@ -137,9 +137,9 @@ def expiring_store(
     touched = F.col("day_first_ts").isNotNull()
     keeps_stored = F.when(
         touched,
-        F.col("one_session") & (F.col("expire_at").isNull() | (F.col("expire_at") > F.col("day_first_ts")))
+        F.col("one_session") & (F.col("expire_at").isNull() | (F.col("expire_at") >= F.col("day_first_ts")))
         & _is_live(F.col("day_last_ts"), end),
-    ).otherwise(F.col("expire_at").isNull() | (F.col("expire_at") > end))
+    ).otherwise(F.col("expire_at").isNull() | (F.col("expire_at") >= end))
     kept_stored = stored_with_day.where(keeps_stored).select("key", "field", "value", "from_store")
     live_fresh = (
         fresh.join(days, on="day")

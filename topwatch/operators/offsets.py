@@ -81,3 +81,37 @@ def offset_ledger_upsert(
         how="left_anti",
     )
     return kept.unionByName(fresh).select(*LEDGER_COLUMNS)
+
+
+def consumer_lag(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Unread records of every consumer group in every log partition, and since when the next one has waited.
+
+    The stored positions cut a partition into sections, which are counted once for all groups. So the log
+    is never multiplied by the groups; only these counts are.
+    """
+    held = ledger_rows(ledger)
+    cuts = held.groupBy("topic", "partition").agg(F.collect_set("next_offset").alias("cuts"))
+    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    sections = (
+        log.select("topic", "partition", "offset", "log_ts")
+        .distinct()
+        .join(cuts, ["topic", "partition"], "left")
+        .groupBy("topic", "partition", F.when(F.col("cuts").isNotNull(), passed).alias("section"))
+        .agg(F.min(F.struct("offset", "log_ts")).alias("first"), F.max("offset").alias("last"), F.count("*").alias("n"))
+    )
+    partitions = sections.groupBy("topic", "partition").agg(
+        (F.max("last") + 1).alias("end_offset"), F.array_sort(F.collect_list(F.struct("first", "n"))).alias("sections")
+    )
+    # The result has a row for each pair of a group and a partition, so this product is no larger than it.
+    pairs = partitions.crossJoin(held.select("group_id").distinct()).join(held, ["topic", "partition", "group_id"], "left")
+    start = F.col("next_offset")
+    unread = F.filter("sections", lambda s: start.isNull() | (s["first"]["offset"] >= start))
+    return pairs.withColumn("unread", unread).select(
+        "group_id",
+        "topic",
+        "partition",
+        "next_offset",
+        "end_offset",
+        F.aggregate("unread", F.lit(0).cast("bigint"), lambda total, s: total + s["n"]).alias("pending"),
+        F.get("unread", F.lit(0))["first"]["log_ts"].alias("waiting_since"),
+    )

@@ -105,8 +105,11 @@ FROM counters s FULL OUTER JOIN fresh n ON s.key = n.key
 
 _SELECTED = "(SELECT DISTINCT * FROM (" + UNPROCESSED_ROWS_SQL + "))"
 
+# Facts among the records that the default group has not processed.
+UNPROCESSED_FACTS_SQL = facts_sql_over(_SELECTED)
+
 _SESSIONS = (
-    "WITH all_facts AS (" + facts_sql_over(_SELECTED) + """),
+    "WITH all_facts AS (" + UNPROCESSED_FACTS_SQL + """),
 gaps AS (
   SELECT *, CASE WHEN log_ts - lag(log_ts) OVER (PARTITION BY day ORDER BY log_ts) > INTERVAL 48 HOUR
                  THEN 1 ELSE 0 END AS starts
@@ -153,9 +156,9 @@ days AS (
 kept_stored AS (
   SELECT s.key, s.field, s.value FROM hash_stored s LEFT JOIN days d ON d.day = substr(s.key, 3)
   WHERE CASE WHEN d.day IS NOT NULL
-             THEN d.interrupted = 0 AND (s.expire_at IS NULL OR s.expire_at > d.first_ts)
+             THEN d.interrupted = 0 AND (s.expire_at IS NULL OR s.expire_at >= d.first_ts)
                   AND (SELECT clock_end FROM clock) - d.last_ts <= INTERVAL 48 HOUR
-             ELSE s.expire_at IS NULL OR s.expire_at > (SELECT clock_end FROM clock) END
+             ELSE s.expire_at IS NULL OR s.expire_at >= (SELECT clock_end FROM clock) END
 ),
 live_new AS (
   SELECT n.* FROM serving_rows n JOIN days d ON d.day = substr(n.key, 3)

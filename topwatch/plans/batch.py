@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topwatch import settings
-from topwatch.operators import dimensions, expiry, kpis, offsets, records, serving, store, wordcount
+from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, records, serving, store, wordcount
 from topwatch.plans.tables import Tables
 
 
@@ -100,11 +100,6 @@ def order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.order_count(_facts(spark, tables_dir))
 
 
-def kpi_families(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four KPI families in one table, from one pass over the log."""
-    return kpis.kpi_families(_labelled_facts(spark, tables_dir))
-
-
 def kv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.kv_daily(kpis.kpi_daily(_facts(spark, tables_dir)))
 
@@ -178,11 +173,9 @@ def idle_expiry(spark: SparkSession, tables_dir: str, as_of: datetime | None = N
     return expiry.idle_expiry(records.recharge_facts(log), at)
 
 
-def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored KPI and counter totals plus the sums of the whole log as one batch."""
-    t = Tables(spark, tables_dir)
-    facts = dimensions.label_provinces(records.recharge_facts(t.recharge_log()), t.province_dim())
-    rows = serving.family_rows(kpis.kpi_families(facts)).select("key", "field", F.col("value").cast("double").alias("value"))
+def _totals_of_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving rows of the four families and the day counters, from one pass over the log."""
+    rows = kv_serving_rows(spark, tables_dir).select("key", "field", F.col("value").cast("double").alias("value"))
     # A day's counter is its success total under another key, so the log is read once for both.
     counter = F.struct(
         F.concat(F.lit(f"{settings.COUNTER_PREFIX}-"), F.expr("substring(key, 3)")).alias("key"),
@@ -191,9 +184,40 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     daily = F.col("key").startswith(settings.DAILY_KEY_PREFIX) & (F.col("field") == "success")
     own = F.struct("key", "field", "value")
-    return store.add_to_stored(
-        t.kpi_store(), rows.select(F.inline(F.when(daily, F.array(own, counter)).otherwise(F.array(own))))
-    )
+    return rows.select(F.inline(F.when(daily, F.array(own, counter)).otherwise(F.array(own))))
+
+
+def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored KPI and counter totals plus the sums of the whole log as one batch."""
+    return store.add_to_stored(Tables(spark, tables_dir).kpi_store(), _totals_of_log(spark, tables_dir))
+
+
+def kpi_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored KPI beside its value recomputed from the log."""
+    return diagnostics.store_audit(Tables(spark, tables_dir).kpi_store(), _totals_of_log(spark, tables_dir))
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind in each log partition."""
+    t = Tables(spark, tables_dir)
+    return offsets.consumer_lag(t.recharge_log(), t.offset_ledger())
+
+
+def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that were logged more than once, and by how much they inflate the daily KPIs."""
+    return diagnostics.resent_orders(Tables(spark, tables_dir).recharge_log())
+
+
+def failure_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed orders per day, province and result code."""
+    t = Tables(spark, tables_dir)
+    return diagnostics.failure_codes(t.recharge_log(), t.province_dim())
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages: periods in which every order of a province failed."""
+    t = Tables(spark, tables_dir)
+    return diagnostics.failure_streaks(t.recharge_log(), t.province_dim())
 
 
 def kpi_families(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,3 +127,11 @@ def realtime_kpi_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.realtime_kpi_monitor(
         spark, t.path("recharge_log"), t.offset_ledger(), t.province_dim(), t.kpi_store()
     )
+
+
+def kpi_store_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a run of the KPI monitor sets, deletes and renews in an external key-value store."""
+    t = Tables(spark, tables_dir)
+    return jobs.kpi_store_publish(
+        spark, t.path("recharge_log"), t.offset_ledger(), t.province_dim(), t.kpi_store()
+    )

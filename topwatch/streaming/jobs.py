@@ -7,12 +7,14 @@ checkpoint folder; restarting with the same folder resumes from the
 checkpoint, with no record lost or counted twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topwatch import settings
-from topwatch.operators import dimensions, expiry, kpis, offsets, records, serving, store
+from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, records, serving, store
 from topwatch.plans import storage
 from topwatch.sources import LOG_COLUMNS, log_stream
 from topwatch.streaming.common import (
@@ -218,6 +220,7 @@ def start_realtime_kpi_monitor(
     folder: str,
     group: str = settings.DEFAULT_GROUP,
     trigger: dict | None = None,
+    send: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """The KPI monitor.
 
@@ -227,6 +230,9 @@ def start_realtime_kpi_monitor(
     store with 48-hour idle expiry on the log clock, and only then commits the
     group's next positions to the ledger. Every output of batch ``n`` is
     version ``n`` of its table, so a replayed batch rewrites the same rows.
+
+    ``send`` gets each batch's changes of the store (see `store_changes`), for an external copy of it, before
+    the positions are committed; `functools.partial(send_changes, connect=...)` is such a function.
     """
     selected = offsets.unprocessed_records(log, ledger, group).dropDuplicates(records.POSITION)
     sums_root, bounds_root, clock_root = f"{folder}/sums", f"{folder}/bounds", f"{folder}/clock"
@@ -276,6 +282,12 @@ def start_realtime_kpi_monitor(
                     clock_end,
                 )
             storage.write_snapshot(published, store_root, batch_id)
+            if send:
+                before = read_version_below(spark, store_root, batch_id, lambda: _untouched_store(stored))
+                after = spark.read.parquet(storage.snapshot_path(store_root, batch_id))
+                all_days = spark.read.parquet(storage.snapshot_path(bounds_root, batch_id))
+                written = _last_arrivals(all_days.join(facts.select("day").distinct(), "day", "left_semi"))
+                send(diagnostics.store_changes(before, after, written))
 
             previous_ledger = read_version_below(spark, ledger_root, batch_id, lambda: None)
             base_ledger = ledger if previous_ledger is None else _as_stored_ledger(previous_ledger)
@@ -297,6 +309,27 @@ def _untouched_store(stored: DataFrame) -> DataFrame:
     return store.hash_keys_only(store.stored_values(stored)).select("key", "field", "value")
 
 
+def _last_arrivals(bounds: DataFrame) -> DataFrame:
+    return bounds.groupBy("day").agg(F.max("last_ts").alias("last_ts"))
+
+
+def kpi_store_publish(
+    spark: SparkSession,
+    log_path: str,
+    ledger: DataFrame,
+    dim: DataFrame,
+    stored: DataFrame,
+    group: str = settings.DEFAULT_GROUP,
+) -> DataFrame:
+    """All changes that one monitor run over the available log makes to the KPIs of an external store."""
+    folder = storage.new_run_folder(spark, "kpi_store_publish")
+    after = realtime_kpi_monitor(spark, log_path, ledger, dim, stored, folder, group)
+    bounds = storage.read_latest(spark, f"{folder}/bounds")
+    if bounds is None:
+        bounds = spark.createDataFrame([], _BOUNDS_SCHEMA)
+    return diagnostics.store_changes(_untouched_store(stored), after, _last_arrivals(bounds))
+
+
 def _as_stored_ledger(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("topic").alias("topicName"),

@@ -9,6 +9,7 @@ partition and sends its writes in pipelined chunks.
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topwatch import settings
 
@@ -58,3 +59,29 @@ def foreach_batch_publisher(connect: Callable, **options) -> Callable[[DataFrame
         publish_serving_rows(batch, connect, **options)
 
     return publish
+
+
+def _send_partition(rows: Iterable, connect: Callable, chunk: int) -> None:
+    pipe, pending, expiry = connect().pipeline(), 0, {}
+    for row in rows:
+        if row["action"] == "delete":
+            pipe.hdel(row["key"], row["field"])
+        else:
+            pipe.hset(row["key"], row["field"], row["value"])
+            expiry[row["key"]] = row["expires"]
+        pending += 1
+        if pending % chunk == 0:
+            pipe.execute()
+    for key, at in expiry.items():
+        pipe.expireat(key, at)
+    pipe.execute()
+
+
+def send_changes(changes: DataFrame, connect: Callable, chunk: int = 500) -> None:
+    """Send the rows of `store_changes` to the store reached by ``connect()``.
+
+    The client is as in `publish_serving_rows`; its pipeline also offers ``hdel`` and ``expireat``. A value
+    that is not known is left as it is. Expiry is a point in time, so sending again changes nothing.
+    """
+    known = changes.where("action = 'delete' OR value IS NOT NULL").withColumn("expires", F.unix_seconds("expire_at"))
+    known.repartition("key").foreachPartition(lambda part: _send_partition(part, connect, chunk))
