@@ -89,8 +89,9 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     most = -(-SKETCH * (100 - percent) // 30)
     entries = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
     often = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    total = classes.agg(F.sum(F.size("sketch"))).first()[0] or 0
     listed = saved(
-        entries.join(often, "value")
+        _with_value(entries, often, total)
         .groupBy("id", "n_shingles")
         .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("common"), F.count("*").alias("shared"))
         # values that no other class keeps are the rarest and fill the first places
@@ -110,14 +111,26 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         .where(_estimate("sa", "sb") * 100 >= percent - 35)
         .select("a", "b")
     )
-    many = listed.where(F.col("n") > LONG_LIST).select("value", "id")
-    heads = many.groupBy("value").agg(F.min("id").alias("head"))
-    edges = many.join(heads, "value").select(F.col("id").alias("a"), F.col("head").alias("b"))
+    many = listed.where(F.col("n") > LONG_LIST).select("value", "id", "n")
+    heads = many.groupBy("value", "n").agg(F.min("id").alias("head"))
+    edges = _with_value(many.drop("n"), heads, total).select(F.col("id").alias("a"), F.col("head").alias("b"))
     members = connected_components(edges)
     grouped = members.union(members.select("root", "root").distinct()).select(F.col("root").alias("grp"), F.col("node").alias("id"))
     return saved(pairs), saved(grouped)
 
 
+def _with_value(rows: DataFrame, values: DataFrame, total: int) -> DataFrame:
+    """`rows` joined with `values`, which tells of each value how many (`n`) of all `total` entries have it.
+
+    Fewer than 1,000 values can have over a thousandth of the entries each. These are broadcast, so that the
+    rows of a common value stay where they are and only the others are dealt to tasks by value.
+    """
+    common = F.col("n") > total / 1000
+    hot = F.broadcast(values.where(common))
+    others = rows.join(hot.select("value"), "value", "left_anti").join(values.where(~common), "value")
+    return rows.join(hot, "value").unionByName(others)
+
+
 def _estimate(a: str, b: str):
     """Similarity by the smallest values of the union of two sketches: the share that both have."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
