@@ -1,10 +1,15 @@
 """The key-value writer, with a made-up client that appends its commands to a
 file (executor tasks run in other processes than the test)."""
 
+import functools
 import json
 import os
+from datetime import UTC, datetime
 
-from topwatch.streaming.sinks import publish_serving_rows
+from tests.builders import DIM_ROWS, LOG_SCHEMA, record
+from topwatch.sources import log_stream
+from topwatch.streaming import jobs
+from topwatch.streaming.sinks import publish_serving_rows, send_changes
 
 
 class FileClient:
@@ -31,6 +36,12 @@ class FilePipeline:
     def expire(self, key, seconds):
         self.commands.append(["expire", key, seconds])
 
+    def hdel(self, key, field):
+        self.commands.append(["hdel", key, field])
+
+    def expireat(self, key, at):
+        self.commands.append(["expireat", key, at])
+
     def execute(self):
         with open(self.path, "a") as out:
             for c in self.commands:
@@ -72,3 +83,24 @@ def test_publish_is_replay_safe(spark, tmp_path):
     assert hashes == {"A-1": {"total": 5.0, "success": 4.0}, "D-1": {"C:0300": 3.0}}
     assert plain == {"TOPUP-1": 4.0}
     assert ttl == {"A-1": 172800, "D-1": 172800}
+
+
+def test_monitor_sends_sets_deletes_and_expiry(spark, tmp_path):
+    """A day that restarts loses its old fields, and only the written day's keys are renewed."""
+    at, folder = datetime(2017, 4, 12, 1, tzinfo=UTC), str(tmp_path)
+    spark.createDataFrame([("topup.notify", 0, 0, at, record())], LOG_SCHEMA).write.parquet(f"{folder}/log")
+    stored = spark.createDataFrame(
+        [("D-20170412", "C:0100", "7", datetime(2017, 4, 11, tzinfo=UTC)), ("A-20170411", "total", "3", None)],
+        "key string, field string, value string, expire_at timestamp",
+    )
+    ledger = spark.createDataFrame([], "topicName string, partitionId int, offset bigint, groupId string")
+    dim = spark.createDataFrame(DIM_ROWS, "province_code string, province_name string")
+    send = functools.partial(send_changes, connect=lambda: FileClient(f"{folder}/sent.jsonl"))
+    query = jobs.start_realtime_kpi_monitor(spark, log_stream(spark, f"{folder}/log"), ledger, dim, stored, f"{folder}/run", send=send)
+    query.awaitTermination()
+    with open(f"{folder}/sent.jsonl") as f:
+        sent = [json.loads(line) for line in f]
+    assert [c for c in sent if c[0] == "hdel"] == [["hdel", "D-20170412", "C:0100"]]
+    assert ["hset", "A-20170412", "total", 1.0] in sent
+    expiry = {c[1]: c[2] for c in sent if c[0] == "expireat"}
+    assert expiry == dict.fromkeys([f"{x}-20170412" for x in "ABCD"], int(at.timestamp()) + 172800)
