@@ -66,11 +66,9 @@ def test_stream_kpis_equal_batch_after_restart(spark, landing, tmp_path):
 def test_fact_table_equals_batch_after_restart(spark, landing, tmp_path):
     inbox = stage(spark, landing, str(tmp_path / "inbox"), 2)
     run = str(tmp_path / "run")
-    for q in jobs.start_facts_stream_write(log_stream(spark, inbox, max_files_per_trigger=2), run):
-        run_to_end(q)
+    run_to_end(jobs.start_facts_stream_write(log_stream(spark, inbox, max_files_per_trigger=2), run))
     stage(spark, landing, inbox, 6)
-    for q in jobs.start_facts_stream_write(log_stream(spark, inbox, max_files_per_trigger=2), run):
-        run_to_end(q)
+    run_to_end(jobs.start_facts_stream_write(log_stream(spark, inbox, max_files_per_trigger=2), run))
     assert bag(jobs.read_fact_table(spark, run)) == bag(records.recharge_facts(landing["log"]))
     assert bag(jobs.read_quarantine(spark, run)) == bag(records.recharge_rejects(landing["log"]))
 

@@ -1,6 +1,7 @@
 """Inputs that look nearly right. All texts here are made up for the tests."""
 
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,11 +38,30 @@ def test_stored_text_that_is_no_numeral_is_null(spark, text):
 
 
 def test_a_batch_looks_up_the_version_before_it(spark, scratch, monkeypatch):
-    for version in (0, 1, 2):
-        storage.write_snapshot(spark.range(1), f"{scratch}/t", version)
-    monkeypatch.setattr(storage, "complete_versions", lambda *_: pytest.fail("listed all versions"))
-    assert storage.latest_version_below(spark, f"{scratch}/t", 3) == 2
-    assert storage.latest_version_below(spark, f"{scratch}/t", 0) is None
+    paths = [storage.write_snapshot(spark.range(1), f"{scratch}/t", version) for version in (0, 1, 2)]
+    assert storage.latest_path_below(spark, f"{scratch}/t", 9).endswith(paths[2])
+    looked_up, find = [], storage.complete_versions
+    monkeypatch.setattr(storage, "complete_versions", lambda *a: looked_up.append(a[2:]) or find(*a))
+    assert storage.latest_path_below(spark, f"{scratch}/t", 3).endswith(paths[2])
+    assert looked_up == [("000000000002",)]
+    assert storage.latest_path_below(spark, f"{scratch}/t", 0) is None
+
+
+def test_a_job_deletes_only_old_versions_that_it_wrote(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "KEPT_VERSIONS", 2)
+    storage.write_snapshot(spark.range(1), f"{scratch}/t", 0)
+    save = storage.snapshot_writer(spark, f"{scratch}/t")
+    for version in range(1, 6):
+        save(spark.range(version), version)
+    assert list(storage.complete_versions(spark, f"{scratch}/t")) == [0, 4, 5]
+    assert storage.read_latest(spark, f"{scratch}/t").count() == 5
+
+
+def test_the_newest_complete_attempt_of_a_version_counts(spark, scratch):
+    storage.write_snapshot(spark.range(1), f"{scratch}/t", 7, "b")
+    time.sleep(0.05)
+    storage.write_snapshot(spark.range(2), f"{scratch}/t", 7, "a")
+    assert storage.read_latest(spark, f"{scratch}/t").count() == 2
 
 
 def test_monitor_without_new_records_keeps_the_store(spark, scratch):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topwatch.operators import offsets, store, wordcount
-from topwatch.plans import runs
+from topwatch.plans import runs, storage
 
 EDIT_SCHEMA = "edit_id bigint, tx_id bigint, action string, words string, count string, edit_ts timestamp"
 
@@ -92,6 +92,19 @@ def test_ledger_resume_and_upsert(spark):
     assert after == {("r", 0, 10, "g1"), ("r", 1, 25, "g1"), ("r", 2, 10, "g1"), ("r", 0, 2, "g2"), ("gone", 0, 7, "g1")}
 
 
+def test_partitions_between_and_without_positions_are_read_from_the_start(spark):
+    log = spark.createDataFrame(
+        [(t, p, o, None, f"{o}") for t in ("r", None) for p in (0, 1, 2, 3, None) for o in range(6)],
+        "topic string, partition int, offset bigint, log_ts timestamp, value string",
+    )
+    held = [("r", 0, 5, "g"), ("r", 1, 2, "g"), ("r", 3, 4, "g"), ("r", 2, 5, "other"), (None, 1, 5, "g"), ("r", None, 5, "g")]
+    ledger = spark.createDataFrame(held, "topicName string, partitionId int, offset bigint, groupId string")
+    start = {(t, p): o for t, p, o, g in held if g == "g" and t is not None and p is not None}
+    expected = {(r["topic"], r["partition"], r["offset"]) for r in log.collect() if r["offset"] >= start.get((r["topic"], r["partition"]), 0)}
+    found = offsets.resume_from_offsets(log, ledger, "g").collect()
+    assert {(r["topic"], r["partition"], r["offset"]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_two_incremental_runs_equal_one(spark, tmp_path, odd_dir):
     log = spark.read.parquet(f"{odd_dir}/recharge_log.parquet")
     ledger = spark.read.parquet(f"{odd_dir}/offset_ledger.parquet")
@@ -116,6 +129,11 @@ def test_two_incremental_runs_equal_one(spark, tmp_path, odd_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]), k
+    # A run that broke off before it stored its positions leaves totals that must not be used.
+    storage.write_snapshot(spark.read.parquet(first["store"]), str(tmp_path / "two/store"), 3)
+    stored_totals, positions = runs.last_incremental_state(spark, str(tmp_path / "two"))
+    assert [stored_totals.inputFiles(), positions.inputFiles()] == [spark.read.parquet(second[t]).inputFiles() for t in ("store", "ledger")]
+    assert runs.last_incremental_state(spark, str(tmp_path / "none")) is None
     ledger_once = {tuple(r) for r in spark.read.parquet(once["ledger"]).collect()}
     ledger_twice = {tuple(r) for r in spark.read.parquet(second["ledger"]).collect()}
     assert ledger_once == ledger_twice

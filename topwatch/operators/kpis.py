@@ -46,15 +46,15 @@ def kpi_minute(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def daily_success_count(facts: DataFrame) -> DataFrame:
-    return kpi_daily(facts).select("day", "success")
+    return facts.groupBy("day").agg(_success())
 
 
 def daily_success_money(facts: DataFrame) -> DataFrame:
-    return kpi_daily(facts).select("day", "money")
+    return facts.groupBy("day").agg(_money())
 
 
 def daily_success_latency(facts: DataFrame) -> DataFrame:
-    return kpi_daily(facts).select("day", "cost_ms")
+    return facts.groupBy("day").agg(_cost())
 
 
 def order_count(facts: DataFrame) -> DataFrame:
@@ -92,8 +92,9 @@ FAMILY_COLUMNS = ["family", "day", "hour", "minute", "province", "total", "succe
 def kpi_families(labelled_facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All four KPI families from one pass over the facts.
 
-    One grouping-sets aggregation replaces four: the facts are read and
-    shuffled once. ``family`` names the grain (``day``, ``hour``, ``province``
+    The facts are summed by all keys first, so that only these few sums are
+    copied for the four families. A stream allows one aggregation only and
+    copies its facts instead. ``family`` names the grain (``day``, ``hour``, ``province``
     or ``minute``); grouping columns outside the grain and measures the family
     does not publish are NULL. ``money`` stays an exact decimal here.
     """
@@ -104,10 +105,16 @@ def kpi_families(labelled_facts: DataFrame, by: tuple[str, ...] = ()) -> DataFra
         [*by, "day", "province"],
         [*by, "day", "hour", "minute"],
     ]
-    agg = labelled_facts.groupingSets(sets, *keys).agg(
-        F.count(F.lit(1)).alias("total"),
+    if labelled_facts.isStreaming:
+        sums = labelled_facts.withColumn("orders", F.lit(1))
+    else:
+        sums = labelled_facts.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("orders"), *(F.sum(c).alias(c) for c in ("success", "money", "cost_ms"))
+        )
+    agg = sums.groupingSets(sets, *keys).agg(
+        F.sum("orders").alias("total"),
         F.sum("success").cast("bigint").alias("success"),
-        F.sum("money").alias("money"),
+        F.sum("money").cast("decimal(28,4)").alias("money"),
         F.sum("cost_ms").cast("bigint").alias("cost_ms"),
         F.grouping("hour").alias("g_hour"),
         F.grouping("minute").alias("g_minute"),

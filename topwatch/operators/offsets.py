@@ -7,7 +7,7 @@ row per partition and group, so it is small next to the log and is joined as
 a broadcast after a size check.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topwatch import settings
@@ -42,6 +42,29 @@ def offset_ledger_scan(ledger: DataFrame, group: str = settings.DEFAULT_GROUP) -
     return ledger_rows(ledger).where(F.col("group_id") == F.lit(group))
 
 
+def _may_be_unprocessed(positions: DataFrame) -> Column:
+    """A test on the log's own columns that every unprocessed record passes, for the scan to skip old files by.
+
+    Neighbouring partitions of a topic share one test against the least of their positions, so it has about
+    one term for each topic. Positions are as few as the log's partitions.
+    """
+    known = (
+        positions.groupBy("topic", "partition")
+        .agg(F.min("next_offset").alias("least"), F.count_if(F.col("next_offset").isNull()).alias("open"))
+        .where("open = 0")
+        .withColumn("run", F.col("partition") - F.row_number().over(Window.partitionBy("topic").orderBy("partition")))
+        .groupBy("topic", "run")
+        .agg(F.min("partition").alias("first"), F.max("partition").alias("last"), F.min("least").alias("least"))
+        .where("topic IS NOT NULL AND first IS NOT NULL")
+    )
+    test = F.lit(True)
+    for row in known.collect():
+        elsewhere = F.col("topic").isNull() | (F.col("topic") != row["topic"]) | F.col("partition").isNull()
+        elsewhere = elsewhere | (F.col("partition") < row["first"]) | (F.col("partition") > row["last"])
+        test = test & (elsewhere | (F.col("offset") >= row["least"]))
+    return test
+
+
 def unprocessed_records(log: DataFrame, ledger: DataFrame, group: str = settings.DEFAULT_GROUP) -> DataFrame:
     """Log rows at or after the group's stored position of their partition.
 
@@ -52,7 +75,7 @@ def unprocessed_records(log: DataFrame, ledger: DataFrame, group: str = settings
     is a stream-static join.
     """
     positions = offset_ledger_scan(ledger, group).select("topic", "partition", "next_offset")
-    selected = log.join(positions, on=["topic", "partition"], how="left").where(
+    selected = log.where(_may_be_unprocessed(positions)).join(positions, on=["topic", "partition"], how="left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     )
     return selected.select("topic", "partition", "offset", "log_ts", "value")

@@ -44,6 +44,8 @@ FACT_SCHEMA = (
 
 REJECT_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
+USABLE_SCHEMA = f"{FACT_SCHEMA}, value string, reason string, outcome string"
+
 # Reasons a record is quarantined, in the order the checks are made.
 REJECT_REASONS = (
     "malformed_json",
@@ -133,9 +135,14 @@ def one_per_position(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def facts_of(classified: DataFrame) -> DataFrame:
-    """Fact rows of a classified log, one per position."""
-    return one_per_position(classified.where(F.col("outcome") == "fact").select(*FACT_COLUMNS))
+def facts_of(classified: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Fact rows of a classified log, one per position.
+
+    With ``columns`` they have only these besides the position, and only these
+    are shuffled to find copies.
+    """
+    wanted = FACT_COLUMNS if columns is None else [*POSITION, *columns]
+    return one_per_position(classified.where(F.col("outcome") == "fact").select(*wanted))
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
@@ -143,13 +150,14 @@ def rejects_of(classified: DataFrame) -> DataFrame:
     return one_per_position(classified.where(F.col("outcome") == "reject").select(*REJECT_COLUMNS))
 
 
-def recharge_facts(log: DataFrame, **options) -> DataFrame:
+def recharge_facts(log: DataFrame, columns: tuple[str, ...] | None = None, **options) -> DataFrame:
     """One typed fact per usable recharge notification of the log.
 
     Failures stay as orders with ``money`` and ``cost_ms`` 0; successes carry
     the exact fee and the latency in milliseconds, which may be negative.
+    ``columns`` narrows the facts to what a query needs (see `facts_of`).
     """
-    return facts_of(classify(log, **options))
+    return facts_of(classify(log, **options), columns)
 
 
 def recharge_rejects(log: DataFrame, **options) -> DataFrame:
@@ -157,10 +165,18 @@ def recharge_rejects(log: DataFrame, **options) -> DataFrame:
     return rejects_of(classify(log, **options))
 
 
-def split_records(log: DataFrame, **options) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of the validation, facts and rejects, from one definition."""
-    classified = classify(log, **options)
-    return facts_of(classified), rejects_of(classified)
+def usable_records(log: DataFrame, **options) -> DataFrame:
+    """Facts and rejects in one table, to be written once and read by `facts_of` and `rejects_of`.
+
+    Only rejects carry their text and reason, only facts a day. Copies of a position are kept.
+    """
+    fact = F.col("outcome") == "fact"
+    columns = [F.when(fact, F.col("day")).alias("day") if c == "day" else F.col(c) for c in FACT_COLUMNS]
+    return (
+        classify(log, **options)
+        .where(F.col("outcome") != "other")
+        .select(*columns, F.when(~fact, F.col("value")).alias("value"), "reason", "outcome")
+    )
 
 
 def json_decode(log: DataFrame) -> DataFrame:

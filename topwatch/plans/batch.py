@@ -16,18 +16,21 @@ from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, r
 from topwatch.plans.tables import Tables
 
 
-def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.recharge_facts(Tables(spark, tables_dir).recharge_log())
+FAMILY_INPUTS = ("day", "hour", "minute", "province_code", "success", "money", "cost_ms")
 
 
-def _labelled_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return dimensions.label_provinces(records.recharge_facts(t.recharge_log()), t.province_dim())
+def _facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Facts with only the named columns besides their position."""
+    return records.recharge_facts(Tables(spark, tables_dir).recharge_log(), columns)
+
+
+def _labelled_facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return dimensions.label_provinces(_facts(spark, tables_dir, *columns), Tables(spark, tables_dir).province_dim())
 
 
 def recharge_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated fact rows of the whole log."""
-    return _facts(spark, tables_dir)
+    return records.recharge_facts(Tables(spark, tables_dir).recharge_log())
 
 
 def recharge_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def latency_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def success_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.success_measures(_facts(spark, tables_dir))
+    return records.success_measures(_facts(spark, tables_dir, "success", "money", "cost_ms"))
 
 
 def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,31 +72,31 @@ def province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_daily(_facts(spark, tables_dir))
+    return kpis.kpi_daily(_facts(spark, tables_dir, "day", "success", "money", "cost_ms"))
 
 
 def kpi_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_hourly(_facts(spark, tables_dir))
+    return kpis.kpi_hourly(_facts(spark, tables_dir, "day", "hour", "success"))
 
 
 def kpi_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_province(_labelled_facts(spark, tables_dir))
+    return kpis.kpi_province(_labelled_facts(spark, tables_dir, "day", "province_code", "success"))
 
 
 def kpi_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_minute(_facts(spark, tables_dir))
+    return kpis.kpi_minute(_facts(spark, tables_dir, "day", "hour", "minute", "success", "money"))
 
 
 def daily_success_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.daily_success_count(_facts(spark, tables_dir))
+    return kpis.daily_success_count(_facts(spark, tables_dir, "day", "success"))
 
 
 def daily_success_money(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.daily_success_money(_facts(spark, tables_dir))
+    return kpis.daily_success_money(_facts(spark, tables_dir, "day", "money"))
 
 
 def daily_success_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.daily_success_latency(_facts(spark, tables_dir))
+    return kpis.daily_success_latency(_facts(spark, tables_dir, "day", "cost_ms"))
 
 
 def order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,28 +104,28 @@ def order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.kv_daily(kpis.kpi_daily(_facts(spark, tables_dir)))
+    return serving.kv_daily(kpis.kpi_daily(_facts(spark, tables_dir, "day", "success", "money", "cost_ms")))
 
 
 def kv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.kv_hourly(kpis.kpi_hourly(_facts(spark, tables_dir)))
+    return serving.kv_hourly(kpis.kpi_hourly(_facts(spark, tables_dir, "day", "hour", "success")))
 
 
 def kv_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.kv_province(kpis.kpi_province(_labelled_facts(spark, tables_dir)))
+    return serving.kv_province(kpis.kpi_province(_labelled_facts(spark, tables_dir, "day", "province_code", "success")))
 
 
 def kv_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.kv_minute(kpis.kpi_minute(_facts(spark, tables_dir)))
+    return serving.kv_minute(kpis.kpi_minute(_facts(spark, tables_dir, "day", "hour", "minute", "success", "money")))
 
 
 def kv_day_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.kv_day_counter(kpis.daily_success_count(_facts(spark, tables_dir)))
+    return serving.kv_day_counter(kpis.daily_success_count(_facts(spark, tables_dir, "day", "success")))
 
 
 def kv_serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows of all four families, computed in one pass."""
-    return serving.family_rows(kpis.kpi_families(_labelled_facts(spark, tables_dir)))
+    return serving.family_rows(kpis.kpi_families(_labelled_facts(spark, tables_dir, *FAMILY_INPUTS)))
 
 
 def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,14 +225,14 @@ def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four KPI families by day, hour, province and minute from one pass over the log."""
-    return kpis.kpi_families(_labelled_facts(spark, tables_dir)).withColumn("money", F.col("money").cast("double"))
+    return kpis.kpi_families(_labelled_facts(spark, tables_dir, *FAMILY_INPUTS)).withColumn("money", F.col("money").cast("double"))
 
 
 def kpi_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order volume and success rate per day and province, to see where orders fail."""
-    return kpis.kpi_success_rate(_labelled_facts(spark, tables_dir))
+    return kpis.kpi_success_rate(_labelled_facts(spark, tables_dir, "day", "province_code", "success"))
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processing times per day and hour for alerting."""
-    return kpis.latency_percentiles(_facts(spark, tables_dir))
+    return kpis.latency_percentiles(_facts(spark, tables_dir, "day", "hour", "success", "cost_ms"))

@@ -4,6 +4,7 @@ Each takes ``(spark, tables_dir)``, writes its output under a fresh run folder
 inside the shared checkpoint folder, and returns the resulting table.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from topwatch import settings
 from topwatch.operators import dimensions, kpis, offsets, records, serving, store, wordcount
 from topwatch.plans import storage
-from topwatch.plans.batch import latest_arrival
+from topwatch.plans.batch import FAMILY_INPUTS, latest_arrival
 from topwatch.plans.tables import Tables
 from topwatch.streaming import jobs
 
@@ -35,7 +36,7 @@ def serving_upsert(spark: SparkSession, tables_dir: str, written_at: datetime |
     t = Tables(spark, tables_dir)
     log = t.recharge_log()
     at = written_at or latest_arrival(log)
-    facts = dimensions.label_provinces(records.recharge_facts(log), t.province_dim())
+    facts = dimensions.label_provinces(records.recharge_facts(log, FAMILY_INPUTS), t.province_dim())
     rows = serving.family_rows(kpis.kpi_families(facts))
     root = f"{storage.new_run_folder(spark, 'serving_upsert')}/store"
     path = serving_upsert_run(t.kpi_store(), rows, at, root, 1)
@@ -63,18 +64,22 @@ def incremental_kpi_step(
 ) -> dict[str, str]:
     """One incremental run: add the records after ``group``'s stored positions
     to the stored A- to D- totals, quarantine the rejects, then advance the
-    group's positions. Writes version ``version`` of ``<folder>/store``,
-    ``<folder>/quarantine`` and ``<folder>/ledger``, in that order, so the
-    positions move only once the totals are stored."""
+    group's positions. Writes version ``version`` of ``<folder>/records`` (the
+    parsed log), ``<folder>/store``, ``<folder>/quarantine`` and
+    ``<folder>/ledger``, in that order, so the positions move only once the
+    totals are stored. The next run starts from `last_incremental_state`."""
+    attempt = uuid.uuid4().hex
     selected = offsets.unprocessed_records(log, ledger, group)
-    facts, rejects = records.split_records(selected)
+    parsed = storage.write_snapshot(records.usable_records(selected), f"{folder}/records", version, attempt)
+    usable = log.sparkSession.read.schema(records.USABLE_SCHEMA).parquet(parsed)
+    facts, rejects = records.facts_of(usable), records.rejects_of(usable)
     rows = serving.family_rows(kpis.kpi_families(dimensions.label_provinces(facts, dim)))
     totals = store.add_to_stored(store.hash_keys_only(stored), rows).select(
         "key", "field", F.col("value").cast("string").alias("value"), F.lit(None).cast("timestamp").alias("expire_at")
     )
     paths = {
-        "store": storage.write_snapshot(totals, f"{folder}/store", version),
-        "quarantine": storage.write_snapshot(rejects, f"{folder}/quarantine", version),
+        "store": storage.write_snapshot(totals, f"{folder}/store", version, attempt),
+        "quarantine": storage.write_snapshot(rejects, f"{folder}/quarantine", version, attempt),
     }
     new_ledger = offsets.offset_ledger_upsert(ledger, selected, group).select(
         F.col("topic").alias("topicName"),
@@ -82,10 +87,22 @@ def incremental_kpi_step(
         F.col("next_offset").alias("offset"),
         F.col("group_id").alias("groupId"),
     )
-    paths["ledger"] = storage.write_snapshot(new_ledger, f"{folder}/ledger", version)
+    paths["ledger"] = storage.write_snapshot(new_ledger, f"{folder}/ledger", version, attempt)
     return paths
 
 
+def last_incremental_state(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame] | None:
+    """Totals and positions left by the last incremental run in ``folder`` that finished, or None.
+
+    Both are of the same attempt: totals of a run that broke off before it stored its positions are not read.
+    """
+    positions = storage.latest_path(spark, f"{folder}/ledger")
+    if positions is None:
+        return None
+    totals = f"{folder}/store/{'/'.join(positions.split('/')[-2:])}"
+    return spark.read.parquet(totals), spark.read.parquet(positions)
+
+
 def incremental_kpi_run(spark: SparkSession, tables_dir: str, group: str = settings.DEFAULT_GROUP) -> DataFrame:
     """Stored KPI totals plus the group's unprocessed records, as a batch run."""
     t = Tables(spark, tables_dir)

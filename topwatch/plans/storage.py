@@ -3,16 +3,19 @@
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, which every executor can reach. Tables that are
 replaced as a whole (the serving store, the offset ledger, the word-count
-table) are written as numbered snapshots ``<root>/v=<n>``: a new version never
-overwrites the one being read, rewriting the same version is idempotent, and
-readers take the greatest complete version (one with Spark's ``_SUCCESS``
-marker).
+table) are written as numbered snapshots ``<root>/v=<n>/<attempt>``. Every
+write has a folder of its own, so nothing is overwritten; readers take the
+newest complete attempt (one with Spark's ``_SUCCESS`` marker) of a version.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Versions that a running job leaves for readers before it deletes those it wrote earlier.
+KEPT_VERSIONS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
@@ -28,66 +31,60 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
 
+def write_snapshot(df: DataFrame, root: str, version: int, attempt: str | None = None) -> str:
+    """Write ``df`` as version ``version`` of the table at ``root``; returns the path to read it from."""
+    path = f"{root}/v={version:012d}/{attempt or uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root}/v={version:012d}"
 
+def snapshot_writer(spark: SparkSession, root: str) -> Callable[[DataFrame, int], str]:
+    """`write_snapshot` for a job that writes version after version of one table.
 
-def write_snapshot(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``."""
-    path = snapshot_path(root, version)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    It deletes what it wrote `KEPT_VERSIONS` versions ago, and nothing that another run wrote.
+    """
+    written: list[str] = []
+
+    def write(df: DataFrame, version: int) -> str:
+        written.append(write_snapshot(df, root, version))
+        if len(written) > KEPT_VERSIONS:
+            fs, old = _fs(spark, written.pop(0))
+            fs.delete(old, True)
+        return written[-1]
 
+    return write
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the table at ``root`` whose write completed, ascending."""
-    fs, hpath, jvm = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
 
+def complete_versions(spark: SparkSession, root: str, version: str = "*") -> dict[int, str]:
+    """Paths of the versions of the table at ``root`` whose write completed, by ascending version."""
+    fs, markers = _fs(spark, f"{root}/v={version}/*/_SUCCESS")
+    newest_last = sorted(fs.globStatus(markers) or [], key=lambda status: status.getModificationTime())
+    folders = [status.getPath().getParent() for status in newest_last]
+    return dict(sorted({int(f.getParent().getName()[2:]): f.toString() for f in folders}.items()))
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Greatest complete version of the table at ``root``, or None."""
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
 
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Path of the greatest complete version of the table at ``root``, or None."""
+    return next(reversed(complete_versions(spark, root).values()), None)
 
-def latest_version_below(spark: SparkSession, root: str, below: int) -> int | None:
-    """Greatest complete version smaller than ``below``, or None.
+
+def latest_path_below(spark: SparkSession, root: str, below: int) -> str | None:
+    """Path of the greatest complete version smaller than ``below``, or None.
 
     A stream writes every version in turn, so the one just below is there and
     is the only one looked up; only after a gap are the others listed.
     """
     if below <= 0:
         return None
-    fs, done, _ = _fs(spark, f"{snapshot_path(root, below - 1)}/_SUCCESS")
-    if fs.exists(done):
-        return below - 1
-    versions = [v for v in complete_versions(spark, root) if v < below]
-    return versions[-1] if versions else None
+    found = complete_versions(spark, root, f"{below - 1:012d}") or complete_versions(spark, root)
+    return next((path for version, path in reversed(found.items()) if version < below), None)
 
 
-def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The greatest complete version of the table at ``root``, or None."""
-    version = latest_version(spark, root)
-    if version is None:
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(snapshot_path(root, version))
+    path = latest_path(spark, root)
+    return None if path is None else spark.read.parquet(path)

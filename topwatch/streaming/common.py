@@ -10,34 +10,41 @@ from topwatch.operators import records
 from topwatch.plans import storage
 
 
-def stream_facts(log: DataFrame, **options) -> DataFrame:
-    """Fact rows of a streaming log, one per position across all batches.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    Copies of a position are removed with Spark's streaming deduplication on
-    the position, whose state holds only the positions seen; no watermark is
-    used, so no record is ever dropped for arriving late.
+
+def one_per_position(rows: DataFrame, copies: bool) -> DataFrame:
+    """Streaming rows without copies of a position, across all batches.
+
+    The state holds every position seen; no watermark is used, so no record is
+    ever dropped for arriving late. A source that delivers each position once,
+    such as Kafka, has no ``copies`` and needs no state.
     """
-    classified = records.classify(log, **options)
-    return (
-        classified.where(F.col("outcome") == "fact")
-        .select(*records.FACT_COLUMNS)
-        .dropDuplicates(records.POSITION)
-    )
+    return rows.dropDuplicates(records.POSITION) if copies else rows
+
 
+def stream_facts(log: DataFrame, copies: bool = True) -> DataFrame:
+    """Fact rows of a streaming log, one per position."""
+    facts = records.classify(log).where(F.col("outcome") == "fact").select(*records.FACT_COLUMNS)
+    return one_per_position(facts, copies)
 
-def stream_rejects(log: DataFrame, **options) -> DataFrame:
-    classified = records.classify(log, **options)
-    return (
-        classified.where(F.col("outcome") == "reject")
-        .select(*records.REJECT_COLUMNS)
-        .dropDuplicates(records.POSITION)
-    )
 
+def start(spark: SparkSession, writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:
+    """Start a query with a trigger such as ``{"processingTime": "2 seconds"}``;
+    the default processes everything available and stops.
 
-def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
-    """Apply a trigger such as ``{"processingTime": "2 seconds"}``; the default
-    processes everything available and stops."""
-    return writer.trigger(**(trigger or {"availableNow": True}))
+    State is kept in RocksDB, on disk rather than in executor memory, unless
+    the session names another store.
+    """
+    chosen = spark.conf.get(STATE_STORE, None)
+    if not chosen:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -73,11 +80,12 @@ def snapshot_upserter(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's absolute values
     into the snapshot table at ``root``; version ``n`` is written by batch ``n``,
-    so a replayed batch rewrites its own version with the same rows."""
+    so a replayed batch writes its own version again with the same rows."""
+    save = storage.snapshot_writer(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = read_version_below(spark, root, batch_id, initial)
-        storage.write_snapshot(upsert_by_keys(previous, batch, keys), root, batch_id)
+        save(upsert_by_keys(previous, batch, keys), batch_id)
 
     return write
 
@@ -86,7 +94,5 @@ def read_version_below(
     spark: SparkSession, root: str, batch_id: int, initial: Callable[[], DataFrame | None] = lambda: None
 ) -> DataFrame | None:
     """The snapshot a batch builds on: the greatest complete version before it."""
-    version = storage.latest_version_below(spark, root, batch_id)
-    if version is None:
-        return initial()
-    return spark.read.parquet(storage.snapshot_path(root, version))
+    path = storage.latest_path_below(spark, root, batch_id)
+    return initial() if path is None else spark.read.parquet(path)

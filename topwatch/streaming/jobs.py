@@ -1,6 +1,7 @@
 """Streaming jobs. Each ``start_*`` function starts a query and returns it;
 each job function of ``(spark, log_path, ...)`` runs the query over what is
-available, stops, and returns the resulting table.
+available, stops, and returns the resulting table. ``copies=False`` tells that
+the source delivers each log position once, as Kafka does.
 
 State and output live under a run folder inside the cluster's shared
 checkpoint folder; restarting with the same folder resumes from the
@@ -18,23 +19,24 @@ from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, r
 from topwatch.plans import storage
 from topwatch.sources import LOG_COLUMNS, log_stream
 from topwatch.streaming.common import (
+    one_per_position,
     read_version_below,
     run_to_end,
     snapshot_upserter,
+    start,
     stream_facts,
-    stream_rejects,
-    with_trigger,
 )
 
 FAMILY_KEYS = ["family", "day", "hour", "minute", "province"]
 
 
 def start_log_ingest(
-    log: DataFrame, folder: str, topics=settings.DEFAULT_TOPICS, trigger: dict | None = None
+    log: DataFrame, folder: str, topics=settings.DEFAULT_TOPICS, trigger: dict | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Append the subscribed topics' records, one row per position, to a raw
     table at ``<folder>/raw``, partitioned by topic."""
-    raw = log.where(F.col("topic").isin(list(topics))).dropDuplicates(records.POSITION)
+    raw = one_per_position(log.where(F.col("topic").isin(list(topics))), copies)
     writer = (
         raw.writeStream.format("parquet")
         .outputMode("append")
@@ -42,7 +44,7 @@ def start_log_ingest(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/raw")
     )
-    return with_trigger(writer, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def log_ingest(spark: SparkSession, log_path: str, folder: str | None = None, topics=settings.DEFAULT_TOPICS) -> DataFrame:
@@ -57,55 +59,55 @@ def read_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/raw").select(*LOG_COLUMNS)
 
 
-def start_facts_stream_write(log: DataFrame, folder: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two exactly-once file sinks: the fact table at ``<folder>/facts``,
-    partitioned by day, and the quarantine at ``<folder>/quarantine``."""
-    facts = (
-        stream_facts(log)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("checkpointLocation", f"{folder}/checkpoint/facts")
-        .option("path", f"{folder}/facts")
-    )
-    rejects = (
-        stream_rejects(log)
+def start_facts_stream_write(log: DataFrame, folder: str, trigger: dict | None = None, copies: bool = True) -> StreamingQuery:
+    """One exactly-once file sink for facts and quarantined records, so that
+    each record is parsed once: ``<folder>/records``, partitioned by outcome
+    and, for facts, by day."""
+    writer = (
+        one_per_position(records.usable_records(log), copies)
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", f"{folder}/checkpoint/quarantine")
-        .option("path", f"{folder}/quarantine")
+        .partitionBy("outcome", "day")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .option("path", f"{folder}/records")
     )
-    return with_trigger(facts, trigger).start(), with_trigger(rejects, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def facts_stream_write(spark: SparkSession, log_path: str, folder: str | None = None) -> DataFrame:
     folder = folder or storage.new_run_folder(spark, "facts_stream_write")
-    run_to_end(*start_facts_stream_write(log_stream(spark, log_path), folder))
+    run_to_end(start_facts_stream_write(log_stream(spark, log_path), folder))
     return read_fact_table(spark, folder)
 
 
+def _written_records(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    return spark.read.schema(records.USABLE_SCHEMA).parquet(f"{folder}/records").where(F.col("outcome") == outcome)
+
+
 def read_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table written by the stream; ``day`` stays text."""
-    return spark.read.schema(records.FACT_SCHEMA).parquet(f"{folder}/facts").select(*records.FACT_COLUMNS)
+    return _written_records(spark, folder, "fact").select(*records.FACT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/quarantine").select(*records.REJECT_COLUMNS)
+    """The records that the same stream could not use, each with the reason."""
+    return _written_records(spark, folder, "reject").select(*records.REJECT_COLUMNS)
 
 
 def start_stream_kpis(
-    spark: SparkSession, log: DataFrame, dim: DataFrame, folder: str, trigger: dict | None = None
+    spark: SparkSession, log: DataFrame, dim: DataFrame, folder: str, trigger: dict | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """One read of the stream, one grouping-sets aggregation for the four
     families, running totals in Spark state; each batch's updated totals are
     upserted into the snapshot table ``<folder>/kpis``."""
-    families = kpis.kpi_families(dimensions.label_provinces(stream_facts(log), dim))
+    families = kpis.kpi_families(dimensions.label_provinces(stream_facts(log, copies), dim))
     writer = (
         families.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(snapshot_upserter(spark, f"{folder}/kpis", FAMILY_KEYS))
     )
-    return with_trigger(writer, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def _latest_or_empty(spark: SparkSession, root: str, columns: list[str], schema: str) -> DataFrame:
@@ -128,16 +130,16 @@ def stream_kpis(spark: SparkSession, log_path: str, dim: DataFrame, folder: str
     return result.withColumn("money", F.col("money").cast("double"))
 
 
-def start_late_rows(spark: SparkSession, log: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+def start_late_rows(spark: SparkSession, log: DataFrame, folder: str, trigger: dict | None = None, copies: bool = True) -> StreamingQuery:
     """Minute KPIs with no watermark: a record updates its own minute however
     late it arrives, and no minute ever closes."""
-    minutes = kpis.kpi_minute(stream_facts(log))
+    minutes = kpis.kpi_minute(stream_facts(log, copies))
     writer = (
         minutes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(snapshot_upserter(spark, f"{folder}/minutes", ["day", "hour", "minute"]))
     )
-    return with_trigger(writer, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def late_rows(spark: SparkSession, log_path: str, folder: str | None = None) -> DataFrame:
@@ -163,11 +165,12 @@ def start_daily_success_counter(
     folder: str,
     prefix: str = settings.COUNTER_PREFIX,
     trigger: dict | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Per-day success counters: Spark state holds each day's running count;
     each batch publishes ``stored counter + running count`` for the days it
     touched into the snapshot table ``<folder>/counters``."""
-    counts = kpis.daily_success_count(stream_facts(log))
+    counts = kpis.daily_success_count(stream_facts(log, copies))
     root = f"{folder}/counters"
     baseline = _stored_counters(stored, prefix).select(
         "key", F.col("value").alias("stored_value"), F.lit(True).alias("has_stored")
@@ -188,7 +191,7 @@ def start_daily_success_counter(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(publish)
     )
-    return with_trigger(writer, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def daily_success_counter_job(
@@ -221,6 +224,7 @@ def start_realtime_kpi_monitor(
     group: str = settings.DEFAULT_GROUP,
     trigger: dict | None = None,
     send: Callable[[DataFrame], None] | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """The KPI monitor.
 
@@ -229,14 +233,17 @@ def start_realtime_kpi_monitor(
     sums per day and arrival hour to the summary state, publishes the serving
     store with 48-hour idle expiry on the log clock, and only then commits the
     group's next positions to the ledger. Every output of batch ``n`` is
-    version ``n`` of its table, so a replayed batch rewrites the same rows.
+    version ``n`` of its table, so a replayed batch writes the same rows again.
 
     ``send`` gets each batch's changes of the store (see `store_changes`), for an external copy of it, before
     the positions are committed; `functools.partial(send_changes, connect=...)` is such a function.
     """
-    selected = offsets.unprocessed_records(log, ledger, group).dropDuplicates(records.POSITION)
+    selected = one_per_position(offsets.unprocessed_records(log, ledger, group), copies)
     sums_root, bounds_root, clock_root = f"{folder}/sums", f"{folder}/bounds", f"{folder}/clock"
     store_root, ledger_root, quarantine_root = f"{folder}/store", f"{folder}/ledger", f"{folder}/quarantine"
+    save_sums, save_bounds, save_clock, save_store, save_ledger = (
+        storage.snapshot_writer(spark, root) for root in (sums_root, bounds_root, clock_root, store_root, ledger_root)
+    )
 
     def empty(schema: str):
         return lambda: spark.createDataFrame([], schema)
@@ -267,31 +274,22 @@ def start_realtime_kpi_monitor(
             clock = read_version_below(spark, clock_root, batch_id, empty(_CLOCK_SCHEMA)).unionByName(
                 batch.agg(F.max("log_ts").alias("clock_end"))
             ).agg(F.max("clock_end").alias("clock_end"))
-            storage.write_snapshot(sums, sums_root, batch_id)
-            storage.write_snapshot(bounds, bounds_root, batch_id)
-            storage.write_snapshot(clock, clock_root, batch_id)
-
-            clock_end = spark.read.parquet(storage.snapshot_path(clock_root, batch_id)).first()[0]
+            sums = spark.read.parquet(save_sums(sums, batch_id))
+            bounds = spark.read.parquet(save_bounds(bounds, batch_id))
+            clock_end = spark.read.parquet(save_clock(clock, batch_id)).first()[0]
             if clock_end is None:
                 published = _untouched_store(stored)
             else:
-                published = expiry.expiring_store(
-                    spark.read.parquet(storage.snapshot_path(sums_root, batch_id)),
-                    spark.read.parquet(storage.snapshot_path(bounds_root, batch_id)),
-                    stored,
-                    clock_end,
-                )
-            storage.write_snapshot(published, store_root, batch_id)
+                published = expiry.expiring_store(sums, bounds, stored, clock_end)
+            after = spark.read.parquet(save_store(published, batch_id))
             if send:
                 before = read_version_below(spark, store_root, batch_id, lambda: _untouched_store(stored))
-                after = spark.read.parquet(storage.snapshot_path(store_root, batch_id))
-                all_days = spark.read.parquet(storage.snapshot_path(bounds_root, batch_id))
-                written = _last_arrivals(all_days.join(facts.select("day").distinct(), "day", "left_semi"))
+                written = _last_arrivals(bounds.join(facts.select("day").distinct(), "day", "left_semi"))
                 send(diagnostics.store_changes(before, after, written))
 
             previous_ledger = read_version_below(spark, ledger_root, batch_id, lambda: None)
             base_ledger = ledger if previous_ledger is None else _as_stored_ledger(previous_ledger)
-            storage.write_snapshot(offsets.offset_ledger_upsert(base_ledger, batch, group), ledger_root, batch_id)
+            save_ledger(offsets.offset_ledger_upsert(base_ledger, batch, group), batch_id)
         finally:
             classified.unpersist()
             batch.unpersist()
@@ -301,7 +299,7 @@ def start_realtime_kpi_monitor(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(process)
     )
-    return with_trigger(writer, trigger).start()
+    return start(log.sparkSession, writer, trigger)
 
 
 def _untouched_store(stored: DataFrame) -> DataFrame:
@@ -359,3 +357,9 @@ def realtime_kpi_monitor(
 def read_monitor_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
     return storage.read_latest(spark, f"{folder}/ledger")
 
+
+
+def read_monitor_quarantine(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rejects of all batches."""
+    paths = storage.complete_versions(spark, f"{folder}/quarantine").values()
+    return spark.read.parquet(*paths) if paths else None
