@@ -125,6 +125,15 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert found == {1: ("a\nb\nc\nd", 7), 2: ("x\ny", 3), 4: (None, 0), 5: ("", 0), 6: ("alone", 5)}
 
 
+def test_single_repeated_lines_go_if_long(spark):
+    line = "a longer line between other neighbours"
+    docs = table(spark, [(i, f"own {i}\n{line}\nother {i}\nshort\nthen {i}\npair {i // 2}\nof {i // 2}\nend {i}") for i in range(4)])
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found[0] == docs.where("doc_id = 0").first().text
+    assert found[1] == "own 1\nother 1\nshort\nthen 1\nend 1"
+    assert found[2] == "own 2\nother 2\nshort\nthen 2\npair 1\nof 1\nend 2"
+
+
 def test_repeated_passages(spark):
     passage = " ".join(prose(7, 55))
     docs = table(spark, [(i, " ".join([*prose(50 + i, 30 * i), passage, *prose(90 + i, 40)])) for i in (1, 2, 3)] + [(4, " ".join(prose(8, 400))), (5, None), (None, passage)])

@@ -1,9 +1,8 @@
-"""Removal of runs of lines that occurred before, in DataFrame operations only.
+"""Removal of lines that occurred before, in DataFrame operations only.
 
-Every two neighbouring lines have a hash. Of each window of such hashes the smallest is a fingerprint, so
-any repeated run of `PAIR + WINDOW - 1` lines holds one for certain, and the same one wherever it stands.
-Fingerprints meet their first occurrence in the corpus; each match is extended line by line on both
-sides, as far as the next fingerprint may be; what later matches cover is deleted.
+Every two neighbouring lines have a hash, and so has every single line of `LONG` characters or more. Each
+hash meets its first occurrence in the corpus; the lines of all later ones are deleted. Short lines are
+common by chance and stay unless a neighbour is repeated with them.
 """
 
 from __future__ import annotations
@@ -13,45 +12,34 @@ from pyspark.sql import functions as F
 
 from topwatch.llm.links import saved
 
-PAIR = 2
-WINDOW = 2
+#: Characters from which a single line is a run of its own.
+LONG = 20
 
 #: Lines with the line breaks behind them, so that joining them gives the text again.
 _LINES = r"split(text, '(?<=\n)(?=[^\n])')"
-_FINGERPRINTS = f"""
-    array_distinct(transform(
-        sequence(1, greatest(size(pairs) - {WINDOW - 1}, 1)), at -> array_min(slice(pairs, at, {WINDOW}))))"""
-_PAIRS = f"""
-    transform(sequence(1, greatest(size(lines) - {PAIR - 1}, 1)), at -> struct(
-        xxhash64(slice(lines, at, {PAIR})) AS pair, at,
-        reverse(slice(lines, greatest(at - {WINDOW}, 1), least(at - 1, {WINDOW}))) AS before,
-        slice(lines, at + {PAIR}, {WINDOW}) AS after))"""
-
-
-def _same(a: str, b: str) -> str:
-    """How many lines two lists share from their start."""
-    differing = f"array_position(zip_with({a}, {b}, (x, y) -> coalesce(x = y, false)), false)"
-    return f"(CASE WHEN {differing} > 0 THEN {differing} - 1 ELSE least(size({a}), size({b})) END)"
+_BARE = f"transform({_LINES}, x -> rtrim(' \t\n\r', x))"
+_HASHES = f"transform({_BARE}, x -> struct(xxhash64(x) AS hash, length(ltrim(' \t', x)) >= {LONG} AS long))"
+_RUNS = """
+    concat(
+        transform(sequence(1, greatest(size(lines) - 1, 1)), at -> struct(
+            xxhash64(slice(lines.hash, at, 2)) AS run, at, least(at + 1, size(lines)) AS stop)),
+        transform(filter(sequence(1, size(lines)), at -> lines[at - 1].long), at -> struct(
+            lines[at - 1].hash AS run, at, at AS stop)))"""
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """`docs` without runs of two or more lines that stand earlier in the corpus, by doc_id and then position.
+    """`docs` without lines that stand earlier in the corpus, by doc_id and then position.
 
-    Runs of three lines or more are found for certain. White space at the end of a line does not count. A
-    document of a single line is a run of its own. `n_chars`, if present, follows the text. Documents of
-    which nothing is left are dropped; null and blank texts stay as they are. Rows with equal doc_id and
-    text are one document and stay or go together; a null doc_id comes first. Other columns stay.
+    A line goes if it has 20 characters or more, or if a neighbouring line was repeated with it. White space at
+    the end of a line does not count. A document of a single line is a run of its own. `n_chars`, if present,
+    follows the text. Documents of which nothing is left are dropped; null and blank texts stay as they are. Rows
+    with equal doc_id and text are one document and stay or go together; a null doc_id comes first. Other columns stay.
     """
     marked = docs.withColumn("_id", F.struct(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text")))
-    lines = marked.where("text RLIKE '[^ \\\\t-\\\\r]'").select("_id", F.expr(f"transform({_LINES}, x -> xxhash64(rtrim(' \t\n\r', x)))").alias("lines"))
-    found = saved(lines.select("_id", F.expr(_PAIRS).alias("pairs")).select("_id", F.explode(F.expr(_FINGERPRINTS)).alias("f")).select("_id", "f.*"))
-    first = saved(found.groupBy("pair").agg(F.min(F.struct("_id", "at", "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = found.join(first, "pair").where("NOT (_id <=> first._id AND at = first.at)")
-    runs = later.select(
-        "_id",
-        F.expr(f"at - {_same('before', 'first.before')}").cast("int").alias("start"),
-        F.expr(f"at + {PAIR - 1} + {_same('after', 'first.after')}").cast("int").alias("stop"),
-    )
+    lines = marked.where("text RLIKE '[^ \\\\t-\\\\r]'").select("_id", F.expr(_HASHES).alias("lines"))
+    found = saved(lines.select("_id", F.explode(F.expr(_RUNS)).alias("r")).select("_id", "r.*"))
+    first = saved(found.groupBy("run").agg(F.min(F.struct("_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    runs = found.join(first, "run").where("NOT (_id <=> first._id AND at = first.at)").select("_id", F.col("at").alias("start"), "stop")
     gone = saved(runs.groupBy("_id").agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(start, stop)")))).alias("gone")))
     gone = gone.select(F.col("_id.doc").alias("_doc"), F.col("_id.text").alias("_text"), "gone")
     same = F.col("_id.doc").eqNullSafe(F.col("_doc")) & (F.col("_id.text") == F.col("_text"))
