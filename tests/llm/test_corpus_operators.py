@@ -134,6 +134,17 @@ def test_single_repeated_lines_go_if_long(spark):
     assert found[2] == "own 2\nother 2\nshort\nthen 2\npair 1\nof 1\nend 2"
 
 
+def test_repeated_passages_around_a_common_one(spark):
+    """Pairs share 25 words of their own before, after or around 30 words that all documents hold."""
+    common, texts = prose(11, 30), []
+    for i in range(120):
+        own = prose(2000 + i // 2, 25)
+        cut = (25, 0, 12)[i // 2 % 3]
+        texts.append((i, " ".join([*prose(3000 + i, 60), *own[:cut], *common, *own[cut:], *prose(4000 + i, 60)])))
+    found = {r.doc_id: (r.first_word, r.n_words) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {i: (60, 55) for i in range(120)}
+
+
 def test_repeated_passages(spark):
     passage = " ".join(prose(7, 55))
     docs = table(spark, [(i, " ".join([*prose(50 + i, 30 * i), passage, *prose(90 + i, 40)])) for i in (1, 2, 3)] + [(4, " ".join(prose(8, 400))), (5, None), (None, passage)])

@@ -2,8 +2,10 @@
 
 A full suffix array sorts the text from every word on. Here only suffixes at minimisers remain: of each
 window of positions, the one whose next `RUN` words hash lowest. Equal passages have equal minimisers, so
-any passage of `PASSAGE` words holds one with its run. Suffixes whose run occurs once are dropped; the
-others are sorted, and neighbours compared to the right and to the left.
+any passage of `PASSAGE` words holds one with its run. Suffixes whose run occurs once are dropped. Those
+whose run occurs a few times are sorted, and all with the same run compared to the right and to the left.
+Where a run is more common, two suffixes that share a passage may sort far apart; there every stretch of
+`PASSAGE` words around the run is hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -21,18 +23,18 @@ from topwatch.llm.text import mix, ragged, shingles, slices, words
 
 PASSAGE = 50
 RUN = 10
-#: How far apart in the sorted order suffixes are compared. A direct neighbour shares the most to the right,
-#: but another one may share more to the left.
+#: How far apart in the sorted order suffixes are compared: any two of a run that occurs once more than this.
 NEIGHBOURS = 8
 _WINDOW = PASSAGE - RUN + 1
 _SIDE = 2 * PASSAGE  # bytes: two for each word
 
 
 def _minimisers(runs: np.ndarray) -> np.ndarray:
+    """The place chosen for each stretch of `PASSAGE` words."""
     if len(runs) < _WINDOW:
         return np.zeros(0, dtype=np.int64)
     views = np.lib.stride_tricks.sliding_window_view(runs, _WINDOW)
-    return np.unique(np.concatenate([views[i : i + 50_000].argmin(axis=1) + np.arange(i, min(i + 50_000, len(views))) for i in range(0, len(views), 50_000)]))
+    return np.concatenate([views[i : i + 50_000].argmin(axis=1) + np.arange(i, min(i + 50_000, len(views))) for i in range(0, len(views), 50_000)])
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +44,7 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, runs = [], []
             for a, b in zip(found.rows[:-1], found.rows[1:], strict=True):
                 own = shingles(found.hash[a:b], RUN)
-                places.append(_minimisers(own))
+                places.append(np.unique(_minimisers(own)))
                 runs.append(own[places[-1]])
             at = np.cumsum([0, *map(len, places)])
             columns = [part.column("id"), ragged(np.concatenate(places), at, pa.int32()), ragged(np.concatenate(runs).view(np.int64), at, pa.int64())]
@@ -64,6 +66,23 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, names=["id", "place", "right", "left"])
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of each stretch of `PASSAGE` words whose minimiser is one of the common places."""
+    for batch in batches:
+        for part in slices(batch):
+            found = words(part.column("text"))
+            for i, doc in enumerate(part.column("id").to_pylist()):
+                common = part.column("common")[i].values.to_numpy()
+                own = shingles(found.hash[found.rows[i] : found.rows[i + 1]], RUN)
+                at = np.flatnonzero(np.isin(_minimisers(own), common)) if len(common) else common
+                if len(at):
+                    # runs one after the other cover the stretch
+                    stretch = shingles(np.stack([own[at + k] for k in range(0, PASSAGE, RUN)]), PASSAGE // RUN)[0]
+                    text = int(found.hash[found.rows[i] : found.rows[i + 1]].sum() & np.uint64(0x7FFFFFFF))
+                    columns = [pa.array(stretch.view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array((at << 31) | text, pa.int64())]
+                    yield pa.record_batch(columns, names=["stretch", "id", "at"])
+
+
 def _wide(column: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text = b"".join(x.ljust(_SIDE, b"\0") for x in column)
     return np.frombuffer(text, dtype=np.uint16).reshape(len(column), PASSAGE), np.array([len(x) // 2 for x in column])
@@ -100,9 +119,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     plain = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
     found = saved(plain.mapInArrow(_positions, "id long, places array<int>, runs array<long>").where("size(places) > 0").select("id", F.inline(F.arrays_zip("places", "runs"))).toDF("id", "place", "run"))
-    often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    wanted = saved(found.join(saved(often), "run").groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("places")))
-    suffixes = plain.join(wanted, "id").select("id", "text", "places").mapInArrow(_suffixes, "id long, place int, right binary, left binary")
+    often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run", (F.col("n") > NEIGHBOURS + 1).alias("common"))
+    places = [F.array_sort(F.collect_set(F.when(x, F.col("place")))).alias(name) for x, name in ((~F.col("common"), "places"), (F.col("common"), "common"))]
+    wanted = saved(found.join(saved(often), "run").groupBy("id").agg(*places))
+    texts = plain.join(wanted, "id").select("id", "text", "places", "common")
+    suffixes = texts.mapInArrow(_suffixes, "id long, place int, right binary, left binary")
     ordered = saved(suffixes.repartitionByRange("right", "left", "id", "place").sortWithinPartitions("right", "left", "id", "place"))
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +154,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 previous = [*previous, *sides][-NEIGHBOURS:]
             held = batch
 
-    spans = ordered.mapInArrow(compare, "id long, start long, stop long")
+    spans = ordered.mapInArrow(compare, "id long, start long, stop long").union(_common_spans(texts))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "stop"))),
         F.expr("cast(array() AS array<struct<start: bigint, stop: bigint>>)"),
@@ -146,6 +167,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return out.select(F.col("id").alias("doc_id"), F.col("start").alias("first_word"), (F.col("stop") - F.col("start")).alias("n_words"))
 
 
+def _common_spans(texts: DataFrame) -> DataFrame:
+    """`id`, `start`, `stop` of the stretches around common runs that stand in several places.
+
+    `at` holds the place and a mark of the text, so that only a repeated row counts as the same place.
+    """
+    stretches = saved(texts.mapInArrow(_stretches, "stretch long, id long, at long"))
+    ends = [f(c).alias(f"{name}_{c}") for c in ("id", "at") for f, name in ((F.min, "least"), (F.max, "most"))]
+    several = stretches.groupBy("stretch").agg(*ends).where("least_id < most_id OR least_at < most_at").select("stretch")
+    start = F.shiftright("at", 31)
+    return stretches.join(saved(several), "stretch").select("id", start.alias("start"), (start + PASSAGE).alias("stop"))
+
+
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     for batch in batches:
         if batch.num_rows:
