@@ -176,6 +176,13 @@ def test_licences(spark):
     assert found == [(1, 1, "MIT")]
 
 
+def test_licences_without_the_word(spark):
+    lines = ["Released under the GPL v3.", "This work is under CC BY-SA 4.0.", "CC BY-NC 4.0"]
+    docs = table(spark, [*enumerate(lines), *((10 + i, " ".join(prose(i, 30))) for i in range(200))])
+    found = {r.doc_id: r.family for r in find_licenses(docs).where("confirmed").collect()}
+    assert found == {0: "GPL", 1: "CC", 2: "CC"}
+
+
 def test_quality_keeps_good_texts(spark):
     texts = [(i, " ".join(w.upper() + "!!" if i % 4 == 0 else w for w in prose(i, 60))) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 100)], "doc_id long, quality int")

@@ -49,8 +49,10 @@ NOTICES = {
         "Licensed under the Mozilla Public License 2.0.",
     ),
 }
-# Each notice has one of these stems.
+#: Paragraphs with these stems are classified even if they hold too little of a notice to be confirmed.
 TYPICAL = "(?i)licen|permission|redistrib|mozilla|apache|gnu|bsd"
+#: Words that tell little, since ordinary paragraphs are full of them.
+COMMON = frozenset("a and any are be by for from in is it may not of or that the this to under use with you".split())
 ORDINARY = "unknown"
 FEATURES = 1 << 14
 #: Ordinary paragraphs to learn from, about; as many again set the least score.
@@ -78,6 +80,22 @@ def notices(spark: SparkSession) -> DataFrame:
     return _with_grams(spark.createDataFrame(rows, "family string, paragraph string"))
 
 
+def telling_words(spark: SparkSession) -> list[str]:
+    """Words of which every paragraph that can be confirmed holds one.
+
+    The other words of a notice, with the pairs that they form, are less of it than a confirmed paragraph needs.
+    """
+    found = set()
+    for notice in notices(spark).select("words", "grams").collect():
+        others: set[str] = set()
+        for word in sorted(set(notice.words), key=lambda w: (w not in COMMON, len(w), w)):
+            more = others | {word}
+            if sum(more.issuperset(gram.split(" ")) for gram in notice.grams) < CONFIRMED * len(notice.grams):
+                others = more
+        found |= set(notice.words) - others
+    return sorted(found)
+
+
 def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     """The classifier, its labels, and the least probability that counts as a licence."""
     spark = docs.sparkSession
@@ -85,6 +103,8 @@ def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], f
     drawn = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1_000_000)) * total < 2 * PARAGRAPHS * 1_000_000
     lines = docs.where("text IS NOT NULL").where(drawn).select("doc_id", F.element_at(F.shuffle(F.split("text", "\n"), F.lit(1)), 1).alias("paragraph"))
     plain = _with_grams(lines).where(~F.exists("words", lambda w: w.startswith("licen")))
+    held = F.size(F.array_intersect("notice", "grams")) >= CONFIRMED * F.size("notice")
+    plain = plain.join(F.broadcast(notices(spark).select(F.col("grams").alias("notice"))), held, "left_anti")
     plain = plain.select(F.lit(ORDINARY).alias("family"), "grams", (F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0).alias("fit"))
     gaps = notices(spark).select("family", "words", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))).alias("n"))
     thinned = F.filter("words", lambda w, i: (F.pmod(F.xxhash64(w, i, F.col("n")), F.lit(8)) > 0) | (F.col("n") == 0))
@@ -104,13 +124,14 @@ def _hashed(df: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """`doc_id`, `line`, `paragraph`, `family`, `score`, `overlap`, `confirmed` for each paragraph that may be a notice.
 
-    `family` is `unknown` where the classifier is not sure. Only paragraphs with a stem that every
-    notice has are classified; the others cannot be confirmed. Null and empty texts have no
-    paragraph; repeated rows each give theirs.
+    `family` is `unknown` where the classifier is not sure. Paragraphs without a stem or word that
+    tells of licences are not classified; they hold too little of any notice to be confirmed. Null and
+    empty texts have no paragraph; repeated rows each give theirs.
     """
     spark = docs.sparkSession
     model, labels, least = fit_licenses(docs)
-    some = _with_grams(paragraphs(docs).where(F.col("paragraph").rlike(TYPICAL)))
+    telling = F.arrays_overlap(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), F.lit(telling_words(spark)))
+    some = _with_grams(paragraphs(docs).where(F.col("paragraph").rlike(TYPICAL) | telling))
     scored = model.transform(_hashed(some)).withColumn("chances", vector_to_array("probability"))
     best = F.array_max("chances")
     family = F.element_at(F.lit(labels), F.array_position("chances", best).cast("int"))
