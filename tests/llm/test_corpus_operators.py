@@ -161,6 +161,24 @@ def test_fingerprints(spark, odd):
     assert rows[3].n_chars == 0 and len(rows) == 10
 
 
+def test_near_fingerprints_equal_brute_force(spark):
+    """Each text has four copies with one to four of its 100 words replaced."""
+    texts = []
+    for i in range(60):
+        words = prose(i, 100)
+        texts.append((100 * i, " ".join(words)))
+        for n in range(1, 5):
+            for k in range(n):
+                words[(17 * i + 23 * k) % 100] = f"edit{n}{k}"
+            texts.append((100 * i + n, " ".join(words)))
+    rows = fingerprint_documents(table(spark, texts)).select("doc_id", "fingerprint", "n_near").collect()
+    prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
+    near = {i: sum((prints[i] ^ x).bit_count() <= 14 for x in prints.values()) for i in prints if i % 100 == 0}
+    assert {r.doc_id: r.n_near for r in rows if r.n_near is not None} == near
+    assert sum((prints[i] ^ prints[i + 1]).bit_count() <= 14 for i in near) >= 54
+    assert sum(near.values()) >= 180
+
+
 def test_languages_are_told_apart(spark):
     pairs = [(" ".join(prose(i, 60, "abcde" if i % 2 else "defgh")), "x" if i % 2 else "y") for i in range(80)]
     learned = fit_languages(spark.createDataFrame(pairs[:60], "text string, lang string"))

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topwatch.llm.links import saved
-from topwatch.llm.text import mix, shingles, slices, words
+from topwatch.llm.text import mix, ragged, shingles, slices, words
 
 BITS = 128
-RADIUS = 3
 BLOCKS = 5
+#: Bits of one block that may differ. Only if more than `RADIUS` bits differ can every block have more.
+FLIPS = 2
+#: Nearly all copies with one word in 100 replaced are this near; unrelated texts differ in about 64 bits.
+RADIUS = BLOCKS * (FLIPS + 1) - 1
 _AT_ONCE = 20_000
 
 
@@ -56,22 +59,40 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(float(np.pi)) * _differing(a, b) / BITS))
 
 
-def _keys(column: str) -> Column:
-    """One key for each pair of blocks. Fingerprints within the radius agree in at least two blocks of five."""
-    bits = F.concat(*(F.lpad(F.conv(F.substring(column, at, 8), 16, 2), 32, "0") for at in (1, 9, 17, 25)))
-    edge = [round(i * BITS / BLOCKS) for i in range(BLOCKS + 1)]
-    block = [F.substring(bits, edge[i] + 1, edge[i + 1] - edge[i]) for i in range(BLOCKS)]
-    return F.array(*(F.xxhash64(F.lit(10 * i + j), block[i], block[j]) for i, j in combinations(range(BLOCKS), BLOCKS - RADIUS)))
+def _blocks(prints: pa.Array) -> np.ndarray:
+    """Each fingerprint cut into blocks: a row of numbers that also tell which block they are."""
+    bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(prints.to_pylist())), dtype=np.uint8)).reshape(len(prints), BITS)
+    parts = np.array_split(bits.astype(np.int64), BLOCKS, axis=1)
+    return np.stack([(i << 32) + part @ (1 << np.arange(part.shape[1])) for i, part in enumerate(parts)], axis=1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return ragged(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1], pa.int64())
+
+
+def _keys(prints: pa.Array) -> pa.Array:
+    return _lists(_blocks(prints))
+
+
+def _nearby_keys(prints: pa.Array) -> pa.Array:
+    """The keys of all fingerprints within the radius: at least one of their blocks differs in at most `FLIPS` bits."""
+    widths = [len(x) for x in np.array_split(np.arange(BITS), BLOCKS)]
+    flips = [[sum(1 << x for x in some) for n in range(FLIPS + 1) for some in combinations(range(width), n)] for width in widths]
+    blocks = _blocks(prints)
+    return _lists(np.concatenate([blocks[:, i : i + 1] ^ np.array(x, dtype=np.int64) for i, x in enumerate(flips)], axis=1))
 
 
 def within_radius(queries: DataFrame, prints: DataFrame) -> DataFrame:
-    """`fingerprint`, `n_near`: for each distinct fingerprint of `queries`, how many rows of `prints` differ in at most 3 bits.
+    """`fingerprint`, `n_near`: for each distinct fingerprint of `queries`, how many rows of `prints` differ in at most 14 bits.
 
-    Equal fingerprints are counted first and looked up once, so large groups of copies cost nothing.
+    Equal fingerprints are counted first and looked up once, so large groups of copies cost nothing. `queries`
+    should be few: each is looked up under some 1,700 keys, so that each of `prints` needs only five.
     """
-    kinds = prints.groupBy("fingerprint").agg(F.count("*").alias("n")).select(F.explode(_keys("fingerprint")).alias("key"), F.col("fingerprint").alias("other"), "n")
-    asked = queries.select("fingerprint").distinct().select("fingerprint", F.explode(_keys("fingerprint")).alias("key"))
-    near = asked.join(kinds, "key").where(_differing(F.col("fingerprint"), F.col("other")) <= RADIUS)
+    keys, nearby = (F.explode(F.arrow_udf(f, "array<long>")("fingerprint")).alias("key") for f in (_keys, _nearby_keys))
+    kinds = prints.groupBy("fingerprint").agg(F.count("*").alias("n")).select(keys, F.col("fingerprint").alias("other"), "n")
+    asked = queries.select("fingerprint").distinct().select("fingerprint", nearby)
+    # keys of one fingerprint compress so well that Spark would take them for a table to broadcast
+    near = asked.hint("merge").join(kinds, "key").where(_differing(F.col("fingerprint"), F.col("other")) <= RADIUS)
     return near.select("fingerprint", "other", "n").distinct().groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
 
 
@@ -115,7 +136,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     The last floor(n / 3) code points give way to the first as many of the next document by descending
     doc_id. `n_near` is set where doc_id is divisible by 100: the number of documents, itself included,
-    whose fingerprints differ in at most 3 bits. Null counts as an empty text; repeated rows stay.
+    whose fingerprints differ in at most 14 bits. Null counts as an empty text; repeated rows stay.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(rows.withColumn("fingerprint", fingerprint("text")), ["text", "fingerprint"])
