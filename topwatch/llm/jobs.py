@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topwatch.llm.alignment import align_tokenizers, with_pair_counts
 from topwatch.llm.exact_duplicates import exact_duplicates
 from topwatch.llm.language import fit_languages, identify_language
 from topwatch.llm.licenses import find_licenses
@@ -17,9 +18,12 @@ from topwatch.llm.quality import select_by_quality
 from topwatch.llm.repeated_lines import drop_repeated_lines
 from topwatch.llm.repeated_passages import repeated_passages
 from topwatch.llm.simhash import fingerprint_documents
+from topwatch.llm.token_counts import count_tokens
 from topwatch.llm.tokens import token_pieces
 
 SEQUENCE_LENGTH = 2048
+#: Tokens that a model reads at once; longer documents are marked.
+CONTEXT_LENGTH = 4096
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +46,26 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def _tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece vocabulary line up in each document."""
+    a_json, b_model = _tokenizer_file("byte_bpe_50k.json").decode(), _tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokenizers(_documents(spark, tables_dir), a_json, b_model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return with_pair_counts(aligned.select(F.col("doc_id").cast("long").alias("doc_id"), *aligned.columns[1:5], digest, *aligned.columns[6:]))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a model's context."""
+    tokens = count_tokens("text", _tokenizer_file("piece_bpe_32k.model")).alias("n_tokens")
+    counted = _documents(spark, tables_dir).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LENGTH)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each document, or piece of a long one, in sequences of at most 2,048 tokens."""
     pieces = token_pieces(_documents(spark, tables_dir), tokenizer_json(), SEQUENCE_LENGTH)

@@ -7,6 +7,7 @@ Nothing here loops over words: cost is a few nanoseconds per byte.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _LOWER[65:91] += 32
 _TAIL = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _LONG_WORD = 1024
+#: A space between two letters, digits or signs of one or two bytes.
+_GAP = re.compile(rb"(?:[!-~]|[\xc3-\xdf][\x80-\xbf]) (?=[!-~\xc3-\xdf])")
 
 
 @dataclass
@@ -81,6 +84,58 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(data, start, end, rows, _hashes(_LOWER[data] if lower else data, start, end))
 
 
+def _blank(lead: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Whether three bytes may be a Unicode space, or the mark that stands for one in tokenizer files."""
+    return (
+        ((lead == 0xE2) & ((second == 0x80) | (second == 0x81) | ((second == 0x96) & (third == 0x81))))
+        | ((lead == 0xE1) & (second == 0x9A))
+        | ((lead == 0xE3) & (second == 0x80))
+    )
+
+
+def segments(texts: pa.Array) -> Words:
+    """Texts cut at every single space between two visible characters; that space belongs to no segment.
+
+    Byte-pair tokenizers that keep a space with the word behind it never join what such a cut separates. So
+    the tokens of a text are those of its segments, each with a space before it.
+    """
+    data, offsets = raw_bytes(texts)
+    padded = np.concatenate([np.zeros(3, dtype=np.uint8), data, np.zeros(3, dtype=np.uint8)])
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    at = np.flatnonzero(data == 32)
+    at = at[~edge[at] & ~edge[at + 1]]
+    third, second, before, after, then, last = (padded[at + 3 + k] for k in (-3, -2, -1, 1, 2, 3))
+    visible = (before > 32) & (after > 32) & ~_blank(third, second, before) & ~_blank(after, then, last)
+    for lead, byte in ((second, before), (after, then)):
+        visible &= ~((lead == 0xC2) & ((byte == 0x85) | (byte == 0xA0)))
+    at = at[visible]
+    filled = offsets[1:] > offsets[:-1]
+    start = np.sort(np.concatenate([offsets[:-1][filled], at + 1]))
+    end = np.sort(np.concatenate([offsets[1:][filled], at]))
+    return Words(data, start, end, np.searchsorted(start, offsets), _hashes(data, start, end))
+
+
+def cut_long(texts: pa.Array, most: int) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of at most about `most` bytes and the row of each; longer texts are cut where segments end.
+
+    A long text without such a place stays whole.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    if not len(sizes) or sizes.max() <= most:
+        return texts, np.arange(len(texts))
+    pieces, rows = [], []
+    for row, text in enumerate(texts):
+        raw, at = (text.as_py() or "").encode(), 0
+        while len(raw) - at > most and (gap := _GAP.search(raw, at + most)):
+            pieces.append(raw[at : gap.end() - 1])
+            rows.append(row)
+            at = gap.end()
+        pieces.append(raw[at:])
+        rows.append(row)
+    return pa.array(pieces, pa.large_binary()).cast(pa.large_string()), np.array(rows)
+
+
 def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     lanes = np.ndarray(shape=(len(data) + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
