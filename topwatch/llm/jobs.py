@@ -14,6 +14,7 @@ from topwatch.llm.licenses import find_licenses
 from topwatch.llm.mixing import with_rates
 from topwatch.llm.near_duplicates import near_duplicates
 from topwatch.llm.packing import pack
+from topwatch.llm.periodic_runs import collapse_runs
 from topwatch.llm.quality import select_by_quality
 from topwatch.llm.repeated_lines import drop_repeated_lines
 from topwatch.llm.repeated_passages import repeated_passages
@@ -110,3 +111,22 @@ def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_in_several_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of documents that repeat 50 words or more of the corpus."""
     return repeated_passages(_documents(spark, tables_dir))
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in each document, its longest one, and digests of all runs and of the text without them."""
+    plain = F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " ")), 256)
+    found = collapse_runs(docs.select("doc_id", "text", plain.alias("plain")), keep=("plain",))
+    runs = F.coalesce("runs", F.expr("array()"))
+    best = F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))")
+    lines = F.array_join(F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("-1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size(runs) > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.coalesce(F.sha2("collapsed", 256), "plain").alias("collapsed_sha256"),
+    )
