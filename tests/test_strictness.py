@@ -1,6 +1,7 @@
 """Inputs that look nearly right. All texts here are made up for the tests."""
 
 import datetime
+import decimal
 import time
 
 import pytest
@@ -18,12 +19,28 @@ def one(spark, text, column):
 
 
 @pytest.mark.parametrize(
-    "text", ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', "null", "[]", "", '{"a":1']
+    "text", ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', "null", "[]", "", '{"a":1',
+     '{"a":1}] x', '{"a":1}]', '{"a":1},{"end of record":"1"}]', '{"a":1},{"end of record":"1"}', "{},", "{}]["]
 )
 def test_only_one_json_object_is_a_record(spark, text):
     assert not decode(spark.createDataFrame([(text,)], "value string")).first()["parse_ok"]
 
 
+@pytest.mark.parametrize("number", ["12345678901234.5678", "1.50", "1e3", "1E-2", "-0.10", "1000", "0.12345678901234567890", "12345678901234567890"])
+def test_numbers_keep_their_digits(spark, number):
+    """The same name inside a string or a nested object is not taken for the field."""
+    text = f'{{"ext": {{"chargefee": 7.5}}, "note": "\\"chargefee\\": 8.5", "chargefee" : {number}}}'
+    row = decode(spark.createDataFrame([(text,)], "value string")).select("parse_ok", "chargefee", exact_amount(F.col("chargefee")).alias("fee")).first()
+    exact = decimal.Decimal(number).quantize(decimal.Decimal("0.0001"), decimal.ROUND_HALF_UP)
+    assert row.parse_ok and row.chargefee == number
+    assert row.fee == (exact if abs(exact) < 10**14 else None)
+
+
+def test_a_quoted_fee_stays_as_it_is(spark):
+    text = '{"chargefee":"2.50","ext":{"chargefee":2.5000}}'
+    assert decode(spark.createDataFrame([(text,)], "value string")).first()["chargefee"] == "2.50"
+
+
 def test_a_line_break_after_digits_is_not_accepted(spark):
     assert not one(spark, "20170412030019000\n", lambda x: ts17_is_valid(x, whole=True))
     assert one(spark, "1000\n", exact_amount) is None

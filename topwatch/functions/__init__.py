@@ -1,12 +1,13 @@
 """Column expressions built only from Spark's built-in functions."""
 
-from topwatch.functions.records import RECORD_FIELDS, parse_record, record_is_object
+from topwatch.functions.records import RECORD_FIELDS, parse_record, record_field, record_is_object
 from topwatch.functions.times import ts17_is_valid, ts17_millis
 from topwatch.functions.numbers import exact_amount, int_text, number_text
 
 __all__ = [
     "RECORD_FIELDS",
     "parse_record",
+    "record_field",
     "record_is_object",
     "ts17_is_valid",
     "ts17_millis",

@@ -15,22 +15,48 @@ RECORD_FIELDS = (
 )
 
 # Every field is read as text: a JSON string keeps its content, a JSON number
-# its value, JSON null and absent fields become NULL.
-RECORD_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in RECORD_FIELDS]))
+# its value, JSON null and absent fields become NULL. The last field marks the
+# end of the text (see `parse_record`).
+_END = "end of record"
+RECORD_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in (*RECORD_FIELDS, _END)]))
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How the parser writes a number that has a fraction or an exponent.
+_FRACTION = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+
+
+def _mark(value: Column) -> Column:
+    """A number that the text can't contain by chance, since it depends on the whole text."""
+    return F.xxhash64(value).cast("string")
+
 
 def parse_record(value: Column) -> Column:
-    """The record text as an array with one struct of the six fields.
+    """The record text as an array of its six fields and an end mark.
 
-    The text is read as the only element of a JSON array, so anything beside
-    one object shows: text after it, a second object, or no object at all.
-    Those give NULL or an array of another length, or a NULL element.
+    The text is read as the first of two elements of a JSON array; the second
+    holds a hash of the text. Anything beside one object shows: text after it,
+    a second object, or a bracket that closes the array early all keep the
+    mark from being the second element.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), RECORD_SCHEMA, STRICT)
+    end = F.concat(F.lit(f',{{"{_END}":"'), _mark(value), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), value, end), RECORD_SCHEMA, STRICT)
 
 
-def record_is_object(parsed: Column) -> Column:
+def record_is_object(parsed: Column, value: Column) -> Column:
     """True only when the text was exactly one JSON object."""
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == _mark(value))
+    return F.coalesce(whole & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def record_field(parsed: Column, value: Column, name: str) -> Column:
+    """A field of a parsed record as text; numbers keep every digit as they were written.
+
+    The parser turns a number with a fraction or an exponent into a double, so
+    such a number is looked up in the text: the first one behind the field's
+    name that has the same value, in quotes or not.
+    """
+    text = F.get(parsed, F.lit(0))[name]
+    written = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*"?(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.get(F.filter(written, lambda x: x.try_cast("double") == text.try_cast("double")), F.lit(0))
+    return F.when(text.rlike(_FRACTION), F.coalesce(same, text)).otherwise(text)

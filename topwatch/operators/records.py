@@ -15,6 +15,7 @@ from topwatch.functions import (
     RECORD_FIELDS,
     exact_amount,
     parse_record,
+    record_field,
     record_is_object,
     ts17_is_valid,
     ts17_millis,
@@ -66,10 +67,10 @@ def decode(log: DataFrame) -> DataFrame:
     Copies of a position are kept; callers remove them once rows are narrow.
     """
     parsed = log.select(*log.columns, F.explode(F.array(parse_record(F.col("value")))).alias("parsed"))
-    ok = record_is_object(F.col("parsed"))
+    ok = record_is_object(F.col("parsed"), F.col("value"))
     return parsed.select(
         *log.columns,
-        *[F.when(ok, F.get("parsed", F.lit(0))[name]).alias(name) for name in RECORD_FIELDS],
+        *[F.when(ok, record_field(F.col("parsed"), F.col("value"), name)).alias(name) for name in RECORD_FIELDS],
         ok.alias("parse_ok"),
     )
 

@@ -51,10 +51,13 @@ def _last_delete_per_word(edits: DataFrame) -> DataFrame:
 def wordcount_delete(table: DataFrame, edits: DataFrame) -> DataFrame:
     """The table without rows whose word equals a requested delete word.
 
-    An anti-join on exact text: NULL words never match, so they survive.
+    An anti-join on exact text. NULL words never match, so they pass by the
+    join instead of meeting in one of its tasks.
     """
     deletes = _last_delete_per_word(edits).select("words")
-    return wordcount_scan(table).join(deletes, on="words", how="left_anti")
+    rows = wordcount_scan(table)
+    kept = rows.where(F.col("words").isNotNull()).join(deletes, on="words", how="left_anti")
+    return kept.unionByName(rows.where(F.col("words").isNull()))
 
 
 def wordcount_maintenance(table: DataFrame, edits: DataFrame) -> DataFrame:
@@ -63,7 +66,8 @@ def wordcount_maintenance(table: DataFrame, edits: DataFrame) -> DataFrame:
     A row survives unless some delete of its exact word comes after the point
     at which the row appeared (before all edits for stored rows, the first
     edit of its transaction for inserted rows). Only the latest delete per
-    word matters, so the edits reduce to one row per deleted word.
+    word matters, so the edits reduce to one row per deleted word. No delete
+    matches a NULL word; those rows pass by the join.
     """
     stored = wordcount_scan(table).withColumn("applied_at", F.lit(None).cast("bigint"))
     rows = stored.unionByName(committed_inserts(edits))
@@ -71,4 +75,5 @@ def wordcount_maintenance(table: DataFrame, edits: DataFrame) -> DataFrame:
     survives = F.col("deleted_at").isNull() | (
         F.col("applied_at").isNotNull() & (F.col("applied_at") > F.col("deleted_at"))
     )
-    return rows.join(last_delete, on="words", how="left").where(survives).select("words", "count")
+    named = rows.where(F.col("words").isNotNull()).join(last_delete, on="words", how="left").where(survives)
+    return named.select("words", "count").unionByName(rows.where(F.col("words").isNull()).select("words", "count"))

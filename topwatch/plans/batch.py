@@ -68,7 +68,7 @@ def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dimensions.province_lookup(records.recharge_facts(t.recharge_log()), t.province_dim())
+    return dimensions.province_lookup(records.recharge_facts(t.recharge_log(), ("province_code",)), t.province_dim())
 
 
 def kpi_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def idle_expiry(spark: SparkSession, tables_dir: str, as_of: datetime | None = N
     """Daily KPIs live at ``as_of`` (by default the latest arrival in the log)."""
     log = Tables(spark, tables_dir).recharge_log()
     at = as_of or latest_arrival(log)
-    return expiry.idle_expiry(records.recharge_facts(log), at)
+    return expiry.idle_expiry(records.recharge_facts(log, ("log_ts", "day", "success", "money", "cost_ms")), at)
 
 
 def _totals_of_log(spark: SparkSession, tables_dir: str) -> DataFrame:
