@@ -11,7 +11,7 @@ from topwatch.operators import dimensions, kpis, records
 from topwatch.plans import storage
 from topwatch.sources import log_stream
 from topwatch.streaming import jobs
-from topwatch.streaming.common import run_to_end
+from topwatch.streaming.common import day_upserter, newest_days, read_days, run_to_end
 
 
 def bag(df):
@@ -56,7 +56,7 @@ def test_stream_kpis_equal_batch_after_restart(spark, landing, tmp_path):
     run_to_end(jobs.start_stream_kpis(spark, log_stream(spark, inbox, max_files_per_trigger=1), landing["dim"], run))
     stage(spark, landing, inbox, 6)
     run_to_end(jobs.start_stream_kpis(spark, log_stream(spark, inbox, max_files_per_trigger=1), landing["dim"], run))
-    streamed = storage.read_latest(spark, f"{run}/kpis").select(*jobs.FAMILY_KEYS, "total", "success", "money", "cost_ms")
+    streamed = read_days(spark, f"{run}/kpis").select(*jobs.FAMILY_KEYS, "total", "success", "money", "cost_ms")
     expected = kpis.kpi_families(dimensions.label_provinces(records.recharge_facts(landing["log"]), landing["dim"]))
     expected = expected.withColumn("money", F.col("money").cast("double"))
     assert bag(streamed) == bag(expected)
@@ -77,7 +77,7 @@ def test_late_rows_and_ingest_equal_batch(spark, landing, tmp_path):
     inbox = stage(spark, landing, str(tmp_path / "inbox"), 6)
     run = str(tmp_path / "late")
     run_to_end(jobs.start_late_rows(spark, log_stream(spark, inbox, max_files_per_trigger=1), run))
-    streamed = storage.read_latest(spark, f"{run}/minutes").select("day", "hour", "minute", "success", "money")
+    streamed = read_days(spark, f"{run}/minutes").select("day", "hour", "minute", "success", "money")
     assert bag(streamed) == bag(kpis.kpi_minute(records.recharge_facts(landing["log"])))
     ingest = str(tmp_path / "ingest")
     run_to_end(jobs.start_log_ingest(log_stream(spark, inbox, max_files_per_trigger=1), ingest))
@@ -96,3 +96,31 @@ def test_counters_added_once_across_restart(spark, landing, tmp_path, odd_dir):
     streamed = storage.read_latest(spark, f"{run}/counters")
     whole = jobs.daily_success_counter_job(spark, os.path.join(odd_dir, "recharge_log.parquet"), stored)
     assert bag(streamed.select("key", "value")) == bag(whole)
+
+
+def test_a_batch_rewrites_only_its_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "KEPT_VERSIONS", 1)
+    root, schema = str(tmp_path / "t"), "day string, hour string, n long"
+    batches = [[("d1", "00", 1), ("d2", "00", 1)], [("d2", "00", 2), ("d2", "01", 1)], [("d3", "00", 1)], [("d2", "01", 5)]]
+    write = day_upserter(spark, root, ["day", "hour"])
+    for number, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, schema), number)
+    first = newest_days(spark, root)
+    write = day_upserter(spark, root, ["day", "hour"])  # as after a restart, which replays the last batch
+    write(spark.createDataFrame(batches[2], schema), 2)
+    write(spark.createDataFrame(batches[3], schema), 3)
+    last = newest_days(spark, root)
+    assert [day for day in last if last[day] == first[day]] == ["d1"]
+    assert {tuple(r) for r in read_days(spark, root).collect()} == {("d1", "00", 1), ("d2", "00", 2), ("d2", "01", 5), ("d3", "00", 1)}
+
+
+def test_monitor_in_batches_with_a_restart_equals_one_run(spark, landing, tmp_path, odd_dir):
+    tables = [spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("offset_ledger", "province_dim", "kpi_store")]
+    inbox, run = str(tmp_path / "inbox"), str(tmp_path / "run")
+    for upto in (3, 6):
+        stage(spark, landing, inbox, upto)
+        run_to_end(jobs.start_realtime_kpi_monitor(spark, log_stream(spark, inbox, max_files_per_trigger=2), *tables, run))
+    whole = jobs.realtime_kpi_monitor(spark, f"{odd_dir}/recharge_log.parquet", *tables, str(tmp_path / "whole"))
+    assert bag(storage.read_latest(spark, f"{run}/store").select("key", "field", "value")) == bag(whole)
+    assert bag(jobs.read_monitor_ledger(spark, run)) == bag(jobs.read_monitor_ledger(spark, str(tmp_path / "whole")))
+    assert bag(jobs.read_monitor_quarantine(spark, run)) == bag(jobs.read_monitor_quarantine(spark, str(tmp_path / "whole")))

@@ -166,18 +166,20 @@ def recharge_rejects(log: DataFrame, **options) -> DataFrame:
     return rejects_of(classify(log, **options))
 
 
-def usable_records(log: DataFrame, **options) -> DataFrame:
-    """Facts and rejects in one table, to be written once and read by `facts_of` and `rejects_of`.
+def narrow_records(log: DataFrame, **options) -> DataFrame:
+    """Every record with its outcome, without the text that is no longer needed.
 
     Only rejects carry their text and reason, only facts a day. Copies of a position are kept.
     """
     fact = F.col("outcome") == "fact"
     columns = [F.when(fact, F.col("day")).alias("day") if c == "day" else F.col(c) for c in FACT_COLUMNS]
-    return (
-        classify(log, **options)
-        .where(F.col("outcome") != "other")
-        .select(*columns, F.when(~fact, F.col("value")).alias("value"), "reason", "outcome")
-    )
+    text = F.when(F.col("outcome") == "reject", F.col("value")).alias("value")
+    return classify(log, **options).select(*columns, text, "reason", "outcome")
+
+
+def usable_records(log: DataFrame, **options) -> DataFrame:
+    """Facts and rejects in one table, to be written once and read by `facts_of` and `rejects_of`."""
+    return narrow_records(log, **options).where(F.col("outcome") != "other")
 
 
 def json_decode(log: DataFrame) -> DataFrame:

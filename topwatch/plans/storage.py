@@ -30,15 +30,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/topwatch/{job}/{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_snapshot(df: DataFrame, root: str, version: int, attempt: str | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``; returns the path to read it from."""
+def write_snapshot(df: DataFrame, root: str, version: int, attempt: str | None = None, by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as version ``version`` of the table at ``root``, in a folder for each value of ``by``;
+    returns the path to read it from."""
     path = f"{root}/v={version:012d}/{attempt or uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return path
 
 
@@ -52,7 +54,7 @@ def snapshot_writer(spark: SparkSession, root: str) -> Callable[[DataFrame, int]
     def write(df: DataFrame, version: int) -> str:
         written.append(write_snapshot(df, root, version))
         if len(written) > KEPT_VERSIONS:
-            fs, old = _fs(spark, written.pop(0))
+            fs, old = file_system(spark, written.pop(0))
             fs.delete(old, True)
         return written[-1]
 
@@ -61,7 +63,7 @@ def snapshot_writer(spark: SparkSession, root: str) -> Callable[[DataFrame, int]
 
 def complete_versions(spark: SparkSession, root: str, version: str = "*") -> dict[int, str]:
     """Paths of the versions of the table at ``root`` whose write completed, by ascending version."""
-    fs, markers = _fs(spark, f"{root}/v={version}/*/_SUCCESS")
+    fs, markers = file_system(spark, f"{root}/v={version}/*/_SUCCESS")
     newest_last = sorted(fs.globStatus(markers) or [], key=lambda status: status.getModificationTime())
     folders = [status.getPath().getParent() for status in newest_last]
     return dict(sorted({int(f.getParent().getName()[2:]): f.toString() for f in folders}.items()))

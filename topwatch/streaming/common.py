@@ -90,6 +90,58 @@ def snapshot_upserter(
     return write
 
 
+def newest_days(spark: SparkSession, root: str, below: int | None = None) -> dict[str, str]:
+    """For each day of the table that `day_upserter` writes at ``root``: the folder with its newest rows."""
+    versions = storage.complete_versions(spark, root).items()
+    complete = {path: version for version, path in versions if below is None or version < below}
+    fs, pattern = storage.file_system(spark, f"{root}/v=*/*/kept_day=*")
+    folders = [status.getPath() for status in fs.globStatus(pattern) or []]
+    held = [(complete.get(f.getParent().toString(), -1), f.getName().partition("=")[2], f.toString()) for f in folders]
+    return {day: path for version, day, path in sorted(held) if version >= 0}
+
+
+def read_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest rows of every day, or None before the first batch with rows."""
+    paths = newest_days(spark, root).values()
+    return spark.read.parquet(*paths) if paths else None
+
+
+def day_upserter(spark: SparkSession, root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch's absolute values, which have a ``day``, into the
+    table at ``root``.
+
+    A batch reads and writes only the days that it touches, each in a folder of its own, so its cost does not
+    depend on how many days the table holds. A replayed batch writes the same rows again. Folders that this run
+    wrote and replaced are deleted some batches later.
+    """
+    newest: dict[str, str] = {}
+    last = -1
+    own: set[str] = set()
+    replaced: list[tuple[int, str]] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest, last
+        if last < 0 or batch_id != last + 1:
+            newest = newest_days(spark, root, batch_id)
+        batch = batch.persist()
+        try:
+            days = [row.day for row in batch.select("day").distinct().collect()]
+            before = [newest[day] for day in days if day in newest]
+            merged = upsert_by_keys(spark.read.parquet(*before) if before else None, batch, keys)
+            path = storage.write_snapshot(merged.withColumn("kept_day", F.col("day")).repartition("kept_day"), root, batch_id, by=("kept_day",))
+        finally:
+            batch.unpersist()
+        replaced.extend((batch_id, folder) for folder in before if folder in own)
+        newest |= {day: f"{path}/kept_day={day}" for day in days}
+        own.update(newest[day] for day in days)
+        last = batch_id
+        while replaced and replaced[0][0] <= batch_id - storage.KEPT_VERSIONS:
+            fs, old = storage.file_system(spark, replaced.pop(0)[1])
+            fs.delete(old, True)
+
+    return write
+
+
 def read_version_below(
     spark: SparkSession, root: str, batch_id: int, initial: Callable[[], DataFrame | None] = lambda: None
 ) -> DataFrame | None:

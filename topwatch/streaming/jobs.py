@@ -19,7 +19,9 @@ from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, r
 from topwatch.plans import storage
 from topwatch.sources import LOG_COLUMNS, log_stream
 from topwatch.streaming.common import (
+    day_upserter,
     one_per_position,
+    read_days,
     read_version_below,
     run_to_end,
     snapshot_upserter,
@@ -100,18 +102,18 @@ def start_stream_kpis(
 ) -> StreamingQuery:
     """One read of the stream, one grouping-sets aggregation for the four
     families, running totals in Spark state; each batch's updated totals are
-    upserted into the snapshot table ``<folder>/kpis``."""
+    upserted into the days that it touches of the table ``<folder>/kpis``."""
     families = kpis.kpi_families(dimensions.label_provinces(stream_facts(log, copies), dim))
     writer = (
         families.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(snapshot_upserter(spark, f"{folder}/kpis", FAMILY_KEYS))
+        .foreachBatch(day_upserter(spark, f"{folder}/kpis", FAMILY_KEYS))
     )
     return start(log.sparkSession, writer, trigger)
 
 
 def _latest_or_empty(spark: SparkSession, root: str, columns: list[str], schema: str) -> DataFrame:
-    df = storage.read_latest(spark, root)
+    df = read_days(spark, root)
     if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*columns)
@@ -137,7 +139,7 @@ def start_late_rows(spark: SparkSession, log: DataFrame, folder: str, trigger: d
     writer = (
         minutes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(snapshot_upserter(spark, f"{folder}/minutes", ["day", "hour", "minute"]))
+        .foreachBatch(day_upserter(spark, f"{folder}/minutes", ["day", "hour", "minute"]))
     )
     return start(log.sparkSession, writer, trigger)
 
@@ -238,7 +240,7 @@ def start_realtime_kpi_monitor(
     ``send`` gets each batch's changes of the store (see `store_changes`), for an external copy of it, before
     the positions are committed; `functools.partial(send_changes, connect=...)` is such a function.
     """
-    selected = one_per_position(offsets.unprocessed_records(log, ledger, group), copies)
+    selected = one_per_position(records.narrow_records(offsets.unprocessed_records(log, ledger, group)), copies)
     sums_root, bounds_root, clock_root = f"{folder}/sums", f"{folder}/bounds", f"{folder}/clock"
     store_root, ledger_root, quarantine_root = f"{folder}/store", f"{folder}/ledger", f"{folder}/quarantine"
     save_sums, save_bounds, save_clock, save_store, save_ledger = (
@@ -250,14 +252,13 @@ def start_realtime_kpi_monitor(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        classified = records.classify(batch).persist()
         try:
             facts = (
-                classified.where(F.col("outcome") == "fact")
+                batch.where(F.col("outcome") == "fact")
                 .select(*records.FACT_COLUMNS)
                 .withColumn("hour_bucket", expiry.arrival_hour())
             )
-            rejects = classified.where(F.col("outcome") == "reject").select(*records.REJECT_COLUMNS)
+            rejects = batch.where(F.col("outcome") == "reject").select(*records.REJECT_COLUMNS)
             storage.write_snapshot(rejects, quarantine_root, batch_id)
 
             labelled = dimensions.label_provinces(facts, dim)
@@ -291,7 +292,6 @@ def start_realtime_kpi_monitor(
             base_ledger = ledger if previous_ledger is None else _as_stored_ledger(previous_ledger)
             save_ledger(offsets.offset_ledger_upsert(base_ledger, batch, group), batch_id)
         finally:
-            classified.unpersist()
             batch.unpersist()
 
     writer = (
