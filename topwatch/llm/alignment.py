@@ -21,7 +21,7 @@ from topwatch.llm.text import cut_long, segments, slices
 from topwatch.llm.token_counts import cuts_at_spaces, processor
 
 #: Bytes of text that are aligned at once, and whose documents share a list of pairs.
-AT_ONCE = 4 << 20
+AT_ONCE = 2 << 20
 
 
 def _byte_level() -> dict[str, int]:
