@@ -4,7 +4,7 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same_rows
-from topwatch.operators import diagnostics_sql, kpis_sql, offsets_sql, records_sql, store_sql, wordcount_sql
+from topwatch.operators import diagnostics_sql, kpis_sql, offsets_sql, records_sql, store_sql, trends_sql, wordcount_sql
 from topwatch.plans import batch, runs
 from topwatch.streaming import jobs_sql
 
@@ -58,6 +58,11 @@ CASES = [
     ("failure_streaks", diagnostics_sql.FAILURE_STREAKS_SQL),
     ("kpi_store_audit", diagnostics_sql.KPI_STORE_AUDIT_SQL),
     ("kpi_store_publish", diagnostics_sql.KPI_STORE_PUBLISH_SQL),
+    ("offset_gaps", offsets_sql.OFFSET_GAPS_SQL),
+    ("log_field_profile", trends_sql.LOG_FIELD_PROFILE_SQL),
+    ("volume_anomalies", trends_sql.VOLUME_ANOMALIES_SQL),
+    ("kpi_daily_versions", trends_sql.KPI_DAILY_VERSIONS_SQL),
+    ("outage_alerts", trends_sql.OUTAGE_ALERTS_SQL),
 ]
 
 

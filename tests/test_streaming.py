@@ -1,13 +1,16 @@
 """Streams end equal to the batch result, whatever the batch split, and a
 stopped stream resumes from its checkpoint without loss or double counting."""
 
+import datetime
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import as_bag
-from topwatch.operators import dimensions, kpis, records
+from tests.builders import LOG_SCHEMA, record
+from tests.oracle import as_bag, assert_same_rows
+from topwatch.operators import dimensions, kpis, records, trends_sql
 from topwatch.plans import storage
 from topwatch.sources import log_stream
 from topwatch.streaming import jobs
@@ -124,3 +127,35 @@ def test_monitor_in_batches_with_a_restart_equals_one_run(spark, landing, tmp_pa
     assert bag(storage.read_latest(spark, f"{run}/store").select("key", "field", "value")) == bag(whole)
     assert bag(jobs.read_monitor_ledger(spark, run)) == bag(jobs.read_monitor_ledger(spark, str(tmp_path / "whole")))
     assert bag(jobs.read_monitor_quarantine(spark, run)) == bag(jobs.read_monitor_quarantine(spark, str(tmp_path / "whole")))
+
+
+def test_alerts_do_not_depend_on_the_order_of_batches(spark, landing, tmp_path, odd_dir):
+    """The log's parts arrive from the latest to the earliest, with a restart between."""
+    run = str(tmp_path / "run")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for upto in (3, 6):
+        for i in range(upto - 3, upto):
+            source = landing["parts"][5 - i]
+            name = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+            (inbox / f"log-{i}.parquet").write_bytes((pathlib.Path(source) / name).read_bytes())
+        run_to_end(jobs.start_outage_alerts(log_stream(spark, str(inbox), max_files_per_trigger=1), landing["dim"], run))
+    assert_same_rows(storage.read_latest(spark, f"{run}/alerts"), odd_dir, trends_sql.OUTAGE_ALERTS_SQL)
+
+
+def test_an_alert_is_raised_by_records_of_others(spark, tmp_path):
+    """A province falls silent; only another one goes on sending."""
+    at = lambda minute: datetime.datetime(2025, 6, 1, 10) + datetime.timedelta(minutes=minute)
+    dim = spark.createDataFrame([("100", "North"), ("200", "South")], "province_code string, province_name string")
+    inbox, run, seen = tmp_path / "inbox", str(tmp_path / "run"), []
+    files = [
+        [(0, at(0), record()), (1, at(5), record(result="9"))],
+        [(2, at(30), record(province="200"))],
+        [(3, at(31), record(province="200"))],
+        [(4, at(40), record())],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame([("t", 0, *row) for row in rows], LOG_SCHEMA).coalesce(1).write.parquet(str(inbox / f"{i}"))
+        run_to_end(jobs.start_outage_alerts(log_stream(spark, f"{inbox}/*"), dim, run))
+        seen.append([tuple(r) for r in storage.read_latest(spark, f"{run}/alerts").collect()])
+    assert seen == [[], [], [("North", at(30), None, 1)], [("North", at(30), at(40), 1)]]

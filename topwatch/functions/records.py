@@ -18,7 +18,11 @@ RECORD_FIELDS = (
 # its value, JSON null and absent fields become NULL. The last field marks the
 # end of the text (see `parse_record`).
 _END = "end of record"
-RECORD_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in (*RECORD_FIELDS, _END)]))
+
+
+def _schema(names: tuple[str, ...]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in (*names, _END)]))
+
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,16 +35,42 @@ def _mark(value: Column) -> Column:
     return F.xxhash64(value).cast("string")
 
 
-def parse_record(value: Column) -> Column:
-    """The record text as an array of its six fields and an end mark.
+def _marked(value: Column) -> Column:
+    """The text and its mark as the two elements of a JSON array."""
+    return F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"'), _mark(value), F.lit('"}]'))
+
+
+def parse_record(value: Column, also: tuple[str, ...] = ()) -> Column:
+    """The record text as an array of its six fields and an end mark; ``also`` names further fields to read.
 
     The text is read as the first of two elements of a JSON array; the second
     holds a hash of the text. Anything beside one object shows: text after it,
     a second object, or a bracket that closes the array early all keep the
     mark from being the second element.
     """
-    end = F.concat(F.lit(f',{{"{_END}":"'), _mark(value), F.lit('"}]'))
-    return F.from_json(F.concat(F.lit("["), value, end), RECORD_SCHEMA, STRICT)
+    return F.from_json(_marked(value), _schema((*RECORD_FIELDS, *also)), STRICT)
+
+
+def record_kinds(value: Column) -> Column:
+    """Each top-level field of the record with the JSON type of its value, in order of names; NULL
+    unless the text is exactly one JSON object."""
+    parsed = F.from_json(_marked(value), "array<map<string, variant>>", STRICT)
+    last = F.try_variant_get(F.get(parsed, F.lit(1))[_END], "$", "string")
+    kind = F.schema_of_variant
+    fields = F.transform(
+        F.map_entries(F.get(parsed, F.lit(0))),
+        lambda e: F.struct(
+            e["key"].alias("field"),
+            F.when(e["value"].isNull() | (kind(e["value"]) == "VOID"), "null")
+            .when(kind(e["value"]) == "STRING", "string")
+            .when(kind(e["value"]) == "BOOLEAN", "boolean")
+            .when(kind(e["value"]).startswith("OBJECT"), "object")
+            .when(kind(e["value"]).startswith("ARRAY"), "array")
+            .otherwise("number")
+            .alias("value_type"),
+        ),
+    )
+    return F.when((F.size(parsed) == 2) & (last == _mark(value)), F.array_sort(F.array_distinct(fields)))
 
 
 def record_is_object(parsed: Column, value: Column) -> Column:

@@ -138,3 +138,35 @@ def consumer_lag(log: DataFrame, ledger: DataFrame) -> DataFrame:
         F.aggregate("unread", F.lit(0).cast("bigint"), lambda total, s: total + s["n"]).alias("pending"),
         F.get("unread", F.lit(0))["first"]["log_ts"].alias("waiting_since"),
     )
+
+
+#: Offsets that one task puts in order.
+GAP_RANGE = 1_000_000
+
+
+def offset_gaps(log: DataFrame) -> DataFrame:
+    """Every range of offsets missing between two records of a partition, and the times of those records.
+
+    Offsets are put in order range by range, so a partition is never sorted in one task; what is missing
+    between two ranges follows from their last and first records alone. Copies of a position change nothing.
+    """
+    place = ["topic", "partition", "range"]
+    record = F.struct("offset", "log_ts")
+    rows = log.select("topic", "partition", F.floor(F.col("offset") / GAP_RANGE).alias("range"), record.alias("record"))
+    rows = rows.repartition(*place)
+    inside = rows.select(*place[:2], "record", F.lead("record").over(Window.partitionBy(*place).orderBy("record")).alias("next"))
+    ends = rows.groupBy(*place).agg(F.min("record").alias("first"), F.max("record").alias("record"))
+    between = ends.select(*place[:2], "record", F.lead("first").over(Window.partitionBy(*place[:2]).orderBy("range")).alias("next"))
+    missing = F.col("next.offset") - F.col("record.offset") - 1
+    return (
+        inside.unionByName(between)
+        .where(missing > 0)
+        .select(
+            *place[:2],
+            (F.col("record.offset") + 1).alias("first_missing"),
+            (F.col("next.offset") - 1).alias("last_missing"),
+            missing.alias("missing"),
+            F.col("record.log_ts").alias("before_ts"),
+            F.col("next.log_ts").alias("after_ts"),
+        )
+    )

@@ -37,3 +37,13 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.topic = s.topic AND f."partition
                   AND f.group_id = s.group_id)
 UNION ALL SELECT * FROM fresh
 """
+
+# Missing offsets between each record and the next of its partition.
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - "offset" - 1 AS missing, log_ts AS before_ts, next_ts AS after_ts
+FROM (SELECT *, lead("offset") OVER w AS next_offset, lead(log_ts) OVER w AS next_ts
+      FROM (SELECT DISTINCT topic, "partition", "offset", log_ts FROM recharge_log)
+      WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+WHERE next_offset > "offset" + 1
+"""

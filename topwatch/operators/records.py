@@ -58,19 +58,19 @@ REJECT_REASONS = (
 )
 
 
-def decode(log: DataFrame) -> DataFrame:
-    """Parse each log row's JSON text into the six record fields and ``parse_ok``.
+def decode(log: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each log row's JSON text into the six record fields, those named in ``also``, and ``parse_ok``.
 
     The parse runs inside a generator that emits the parsed record as its own
     column. Filters cannot be pushed below a generator, so each record's text
     is parsed exactly once even when later filters test the parsed fields.
     Copies of a position are kept; callers remove them once rows are narrow.
     """
-    parsed = log.select(*log.columns, F.explode(F.array(parse_record(F.col("value")))).alias("parsed"))
+    parsed = log.select(*log.columns, F.explode(F.array(parse_record(F.col("value"), also))).alias("parsed"))
     ok = record_is_object(F.col("parsed"), F.col("value"))
     return parsed.select(
         *log.columns,
-        *[F.when(ok, record_field(F.col("parsed"), F.col("value"), name)).alias(name) for name in RECORD_FIELDS],
+        *[F.when(ok, record_field(F.col("parsed"), F.col("value"), name)).alias(name) for name in (*RECORD_FIELDS, *also)],
         ok.alias("parse_ok"),
     )
 
@@ -84,6 +84,7 @@ def classify(
     log: DataFrame,
     service_name: str = settings.RECHARGE_SERVICE,
     success_code: str = settings.SUCCESS_CODE,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decode the log and tag every row ``fact``, ``reject`` or ``other``.
 
@@ -91,7 +92,7 @@ def classify(
     ``day``, ``hour``, ``minute``, ``province_code``, ``success``, ``money`` and
     ``cost_ms``, meaningful on facts only.
     """
-    d = decode(log)
+    d = decode(log, also)
     succeeded = F.coalesce(F.col("bussinessRst") == success_code, F.lit(False))
     fee = exact_amount(F.col("chargefee"))
     start_ok = ts17_is_valid(F.col("requestId"))

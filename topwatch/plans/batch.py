@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topwatch import settings
-from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, records, serving, store, wordcount
+from topwatch.operators import (
+    diagnostics,
+    dimensions,
+    expiry,
+    kpis,
+    log_profile,
+    offsets,
+    records,
+    serving,
+    store,
+    trends,
+    wordcount,
+)
 from topwatch.plans.tables import Tables
 
 
@@ -236,3 +248,23 @@ def kpi_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processing times per day and hour for alerting."""
     return kpis.latency_percentiles(_facts(spark, tables_dir, "day", "hour", "success", "cost_ms"))
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records missing from the log, and between which times they were lost."""
+    return offsets.offset_gaps(Tables(spark, tables_dir).recharge_log())
+
+
+def log_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of each log topic, and since when they occur."""
+    return log_profile.log_field_profile(Tables(spark, tables_dir).recharge_log())
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a province had unusually many or few orders."""
+    return trends.volume_anomalies(_labelled_facts(spark, tables_dir, "day", "hour", "province_code"))
+
+
+def latency_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when top-ups of a province have been lastingly slower or faster."""
+    return trends.latency_shifts(_labelled_facts(spark, tables_dir, "day", "hour", "province_code", "success", "cost_ms"))

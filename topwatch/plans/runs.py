@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topwatch import settings
-from topwatch.operators import dimensions, kpis, offsets, records, serving, store, wordcount
+from topwatch.operators import dimensions, history, kpis, offsets, records, serving, store, wordcount
 from topwatch.plans import storage
 from topwatch.plans.batch import FAMILY_INPUTS, latest_arrival
 from topwatch.plans.tables import Tables
@@ -111,6 +111,20 @@ def incremental_kpi_run(spark: SparkSession, tables_dir: str, group: str = setti
     return spark.read.parquet(paths["store"]).select("key", "field", F.col("value").cast("double").alias("value"))
 
 
+def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and latency percentiles of the last 1, 7 and 30 days, from a table of daily summaries."""
+    root = f"{storage.new_run_folder(spark, 'period_report')}/summaries"
+    path = storage.write_snapshot(history.daily_summaries(Tables(spark, tables_dir).recharge_log()), root, 1)
+    return history.period_report(spark.read.parquet(path))
+
+
+def kpi_daily_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hourly version of the daily KPIs, written as a table; `history.kpi_daily_at` reads it at a given time."""
+    facts = records.recharge_facts(Tables(spark, tables_dir).recharge_log(), ("log_ts", "day", "success", "money", "cost_ms"))
+    root = f"{storage.new_run_folder(spark, 'kpi_daily_versions')}/versions"
+    return spark.read.parquet(storage.write_snapshot(history.kpi_daily_versions(facts), root, 1))
+
+
 def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log into a raw table, one row per position."""
     return jobs.log_ingest(spark, Tables(spark, tables_dir).path("recharge_log"))
@@ -152,3 +166,9 @@ def kpi_store_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.kpi_store_publish(
         spark, t.path("recharge_log"), t.offset_ledger(), t.province_dim(), t.kpi_store()
     )
+
+
+def outage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provinces without a successful top-up for 30 minutes, found while the log is read."""
+    t = Tables(spark, tables_dir)
+    return jobs.outage_alerts(spark, t.path("recharge_log"), t.province_dim())

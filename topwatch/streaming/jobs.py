@@ -9,13 +9,14 @@ checkpoint, with no record lost or counted twice.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topwatch import settings
-from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, records, serving, store
+from topwatch.operators import diagnostics, dimensions, expiry, kpis, offsets, outages, records, serving, store
 from topwatch.plans import storage
 from topwatch.sources import LOG_COLUMNS, log_stream
 from topwatch.streaming.common import (
@@ -363,3 +364,47 @@ def read_monitor_quarantine(spark: SparkSession, folder: str) -> DataFrame | Non
     """The rejects of all batches."""
     paths = storage.complete_versions(spark, f"{folder}/quarantine").values()
     return spark.read.parquet(*paths) if paths else None
+
+
+_ALERTS_SCHEMA = "province string, raised_at timestamp, cleared_at timestamp, failures bigint"
+
+
+def start_outage_alerts(
+    log: DataFrame, dim: DataFrame, folder: str, silence: timedelta = outages.SILENCE, trigger: dict | None = None, copies: bool = True
+) -> StreamingQuery:
+    """Alerts for provinces without a success for longer than ``silence``, in the table ``<folder>/alerts``.
+
+    Every batch moves the clock that all provinces share, so an alert is raised when its time comes, whether or
+    not the province itself sends anything. Version ``n`` of the table holds all alerts after batch ``n``: a
+    restart finds the state of the last batch, and a replayed batch writes the same alerts again.
+    """
+    spark = log.sparkSession
+    roots = [f"{folder}/{name}" for name in ("quiet", "clock", "alerts")]
+    save_state, save_clock, save_alerts = (storage.snapshot_writer(spark, root) for root in roots)
+    columns = ["log_ts", "outcome", "province_code", "success"]
+    read = one_per_position(records.narrow_records(log).select(*records.POSITION, *columns), copies)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            before = [
+                read_version_below(spark, root, batch_id, lambda schema=schema: spark.createDataFrame([], schema))
+                for root, schema in zip(roots, (outages.STATE_SCHEMA, _CLOCK_SCHEMA), strict=False)
+            ]
+            facts = dimensions.label_provinces(batch.where("outcome = 'fact'"), dim)
+            state = spark.read.parquet(save_state(outages.add_to_quiet_state(before[0], facts, silence), batch_id))
+            clock = before[1].unionByName(batch.select(F.col("log_ts").alias("clock_end"))).agg(F.max("clock_end").alias("clock_end"))
+            clock = spark.read.parquet(save_clock(clock, batch_id))
+            save_alerts(outages.outage_alerts(state, clock, silence), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = read.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
+    return start(spark, writer, trigger)
+
+
+def outage_alerts(spark: SparkSession, log_path: str, dim: DataFrame, folder: str | None = None, silence: timedelta = outages.SILENCE) -> DataFrame:
+    folder = folder or storage.new_run_folder(spark, "outage_alerts")
+    run_to_end(start_outage_alerts(log_stream(spark, log_path), dim, folder, silence))
+    alerts = storage.read_latest(spark, f"{folder}/alerts")
+    return spark.createDataFrame([], _ALERTS_SCHEMA) if alerts is None else alerts
