@@ -224,6 +224,13 @@ def test_mix_meets_targets(spark):
     assert draw_mix(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mix_keeps_columns_that_clash(spark):
+    rows = [(i, " ".join(prose(i, 20)), "en", "s", 1, "m", True) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, rate long, _mix string, own boolean")
+    drawn = draw_mix(docs).collect()
+    assert 90 < len(drawn) < 210 and {tuple(r) for r in drawn} <= set(rows)
+
+
 def test_odd_and_empty_tables_do_not_break(spark, odd):
     for operator in (near_duplicates, exact_duplicates, drop_repeated_lines, repeated_passages, fingerprint_documents, with_rates):
         operator(odd).collect()
