@@ -4,7 +4,7 @@
     sequences = corpus_pipeline.run(spark, "/data/tables")
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. Its result
-is written as Parquet to the shared folder of the session, where a later run may pick it up.
+is written as Parquet to the shared folder of the session; the last one stays there, the others are deleted after use.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from topwatch.llm.packing import pack, sequences
 from topwatch.llm.quality import keep_good
 from topwatch.llm.repeated_lines import drop_repeated_lines
 from topwatch.llm.tokens import token_pieces
+from topwatch.plans.storage import file_system
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,4 +68,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/stage-{number}")
         docs = spark.read.parquet(f"{folder}/stage-{number}")
+        if number > 1:
+            fs, used = file_system(spark, f"{folder}/stage-{number - 1}")
+            fs.delete(used, True)
     return docs
