@@ -61,15 +61,17 @@ def brute_alignment(texts):
     a_json, b_model = content("byte_bpe_50k.json").decode(), content("piece_bpe_32k.model")
     a, b = Tokenizer.from_str(a_json), sentencepiece.SentencePieceProcessor(model_proto=b_model)
     a.encode_special_tokens = True
-    bytes_of = alignment.Pair(a_json, b_model)
+    letters = alignment._byte_level()
+    a_bytes = {i: bytes(letters[c] for c in token) for token, i in a.get_vocab().items() if set(token) <= letters.keys()}
+    tables = (a_bytes, alignment.Pair(a_json, b_model).b_bytes)
     rows, holders = {}, Counter()
     for i, text in enumerate(texts):
         own = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
-        whole = [b"".join(table[k] for k in ids) for ids, table in zip(own, (bytes_of.a_bytes, bytes_of.b_bytes), strict=True)]
+        whole = [b"".join(table[k] for k in ids) for ids, table in zip(own, tables, strict=True)]
         if text and whole != [(" " + text).encode()] * 2:
             own = ([], [])
         spans = []
-        for ids, table in zip(own, (bytes_of.a_bytes, bytes_of.b_bytes), strict=True):
+        for ids, table in zip(own, tables, strict=True):
             at, found = 0, []
             for k in ids:
                 found.append((at, at + len(table[k]), k))

@@ -7,11 +7,14 @@ maximum of their ends, they fall into groups wherever a start reaches that maxim
 from __future__ import annotations
 
 import functools
+import json
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,37 +34,51 @@ def _byte_level() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+#: How byte-level vocabularies cut a text before they join bytes.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class Pair:
-    """Two loaded tokenizers with the bytes of every token: A from `tokenizers` (byte-level), B from `sentencepiece`."""
+    """Two loaded tokenizers with the bytes of every token: A is a byte-level `tokenizers` file, B one of `sentencepiece`.
 
-    def __init__(self, a_json: str, b_model: bytes):
-        from tokenizers import Tokenizer
+    A is run by `tiktoken`, which gives the same ids several times faster if they rise with the order of merges.
+    """
 
-        self.a, self.b = Tokenizer.from_str(a_json), processor(b_model)
-        self.a.encode_special_tokens = True
+    def __init__(self, a_json: str, b_model: bytes):
+        self.b = processor(b_model)
         if not cuts_at_spaces(b_model):
             raise ValueError("tokens of the second tokenizer reach across spaces")
-        letters = _byte_level()
-        size = max(self.a.get_vocab().values()) + 1
-        names = {i: name for name, i in self.a.get_vocab().items()}
-        self.a_bytes = [bytes(letters[c] for c in names[i]) if i in names and set(names[i]) <= letters.keys() else b"" for i in range(size)]
+        model, letters = json.loads(a_json)["model"], _byte_level()
+        merged = [model["vocab"]["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in model["merges"]]
+        if merged != sorted(set(merged)):
+            raise ValueError("ids of the first tokenizer don't rise with the order of its merges")
+        a_bytes = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if set(token) <= letters.keys()}
+        self.a = tiktoken.Encoding("a", pat_str=_PARTS, mergeable_ranks=a_bytes, special_tokens={})
         pieces = [(self.b.is_byte(i), self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode() for is_byte, p in pieces]
+        self.a_size = np.zeros(max(a_bytes.values()) + 1, dtype=np.int64)
+        self.a_size[list(a_bytes.values())] = [len(x) for x in a_bytes]
+        self.b_size = np.array([len(x) for x in self.b_bytes], dtype=np.int64)
         #: How a token is written behind each sign between tokens.
-        self.written = [f"{sign}{i}" for sign in ";|," for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-        self.a_size, self.b_size = (np.array([len(x) for x in table], dtype=np.int64) for table in (self.a_bytes, self.b_bytes))
+        self.written = [f"{sign}{i}" for sign in ";|," for i in range(max(len(self.a_size), len(self.b_size)))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each text with a space before it; both lists are empty where the tokens don't give its bytes back."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and the text of each, then those of B. Each text gets a space before it.
+
+        Texts must be as `segments` cuts them. Those that B's tokens don't give back have no tokens.
+        """
         spaced = [b" " + t.encode() for t in texts]
-        for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            if b"".join([table[k] for own in ids for k in own]) != b"".join(spaced):
-                for i, own in enumerate(ids):
-                    if b"".join([table[k] for k in own]) != spaced[i]:
-                        a[i], b[i] = [], []
-        return a, b
+        ends = np.cumsum([len(x) for x in spaced])
+        a_ids = self.a.encode_to_numpy(b"".join(spaced).decode()).astype(np.int64)
+        a_text = np.searchsorted(ends, np.cumsum(self.a_size[a_ids]))
+        b = self.b.encode(texts, num_threads=1)
+        b_text = np.repeat(np.arange(len(b)), [len(ids) for ids in b])
+        b_ids = np.fromiter(chain.from_iterable(b), dtype=np.int64, count=len(b_text))
+        if b"".join([self.b_bytes[k] for k in b_ids.tolist()]) != b"".join(spaced):
+            same = np.array([b"".join([self.b_bytes[k] for k in ids]) == raw for ids, raw in zip(b, spaced, strict=True)], dtype=bool)
+            a_ids, a_text = a_ids[same[a_text]], a_text[same[a_text]]
+            b_ids, b_text = b_ids[same[b_text]], b_text[same[b_text]]
+        return a_ids, a_text, b_ids, b_text
 
 
 @functools.lru_cache(maxsize=1)
@@ -69,11 +86,6 @@ def _pair(a_json: str, b_model: bytes) -> Pair:
     return Pair(a_json, b_model)
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    return np.array([k for x in ids for k in x], dtype=np.int64), np.repeat(np.arange(len(ids)), sizes)
-
-
 def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All numbers from `first[i]` on, `count[i]` of them, for each i."""
     ends = np.cumsum(count)
@@ -84,8 +96,7 @@ class _Aligned:
     """Alignment of several texts: per text its numbers of tokens, groups and links, the groups as text, and the links."""
 
     def __init__(self, texts: list[str], pair: Pair):
-        a, b = pair.encode(texts)
-        (a_ids, a_text), (b_ids, b_text) = _flat(a), _flat(b)
+        a_ids, a_text, b_ids, b_text = pair.encode(texts)
         n, n_a = len(texts), len(a_ids)
         ids, text = np.concatenate([a_ids, b_ids]), np.concatenate([a_text, b_text])
         a_end, b_end = np.cumsum(pair.a_size[a_ids]), np.cumsum(pair.b_size[b_ids])
@@ -113,7 +124,7 @@ class _Aligned:
         count = np.searchsorted(end[n_a:] - pair.b_size[b_ids], a_end, side="left") - low
         self.links = np.repeat(a_ids << 32, count) | b_ids[_spread(low, count)]
         self.at = np.searchsorted(np.repeat(a_text, count), np.arange(n + 1))
-        self.broken = np.array([not x for x in a], dtype=bool)
+        self.broken = np.bincount(a_text, minlength=n) == 0
         self.counts = np.stack([np.bincount(a_text, minlength=n), np.bincount(b_text, minlength=n), np.bincount(text[order][sign == 0], minlength=n), np.diff(self.at)])
 
 
