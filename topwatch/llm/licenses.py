@@ -3,7 +3,8 @@
 A multinomial logistic regression over hashed word n-grams tells licence families from ordinary
 paragraphs. It is trained on notices below, each with many random gaps, and on paragraphs of the corpus.
 A prediction counts if it is surer than nearly all predictions for unseen ordinary paragraphs, and is
-confirmed if the paragraph also holds much of one of the family's notices.
+confirmed if the paragraph also holds much of one of the family's notices, above all of what no other
+family's notices say.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from topwatch.llm.links import saved
 
 # Usual short notices of each family, as projects print them.
 NOTICES = {
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Released under the GNU AGPL v3.",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -28,17 +34,35 @@ NOTICES = {
         "This software is released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
     ),
+    "Boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation",
+    ),
     "CC": (
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License 2.0.",
+        "Released under the EPL 2.0.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GNU GPL v3.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License.",
+    ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "Released under the GNU LGPL v3.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -48,17 +72,17 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
 }
-#: Paragraphs with these stems are classified even if they hold too little of a notice to be confirmed.
-TYPICAL = "(?i)licen|permission|redistrib|mozilla|apache|gnu|bsd"
-#: Words that tell little, since ordinary paragraphs are full of them.
-COMMON = frozenset("a and any are be by for from in is it may not of or that the this to under use with you".split())
 ORDINARY = "unknown"
 FEATURES = 1 << 14
 #: Ordinary paragraphs to learn from, about; as many again set the least score.
 PARAGRAPHS = 4000
 VARIANTS = 30
-#: Share of a notice's n-grams that a confirmed paragraph holds.
+#: Share of a notice's n-grams, and of those that only its family has, that a confirmed paragraph holds.
 CONFIRMED = 0.5
 
 _WORDS = r"filter(split(lower(paragraph), '[^\\p{L}\\p{N}]+'), w -> w <> '')"
@@ -76,24 +100,12 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def notices(spark: SparkSession) -> DataFrame:
+    """`family`, `words`, `grams` and `own` of each notice; `own` are the n-grams that no other family's notices have."""
     rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
-    return _with_grams(spark.createDataFrame(rows, "family string, paragraph string"))
-
-
-def telling_words(spark: SparkSession) -> list[str]:
-    """Words of which every paragraph that can be confirmed holds one.
-
-    The other words of a notice, with the pairs that they form, are less of it than a confirmed paragraph needs.
-    """
-    found = set()
-    for notice in notices(spark).select("words", "grams").collect():
-        others: set[str] = set()
-        for word in sorted(set(notice.words), key=lambda w: (w not in COMMON, len(w), w)):
-            more = others | {word}
-            if sum(more.issuperset(gram.split(" ")) for gram in notice.grams) < CONFIRMED * len(notice.grams):
-                others = more
-        found |= set(notice.words) - others
-    return sorted(found)
+    known = _with_grams(spark.createDataFrame(rows, "family string, paragraph string"))
+    shared = known.select("family", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count_distinct("family").alias("n"))
+    shared = shared.where("n > 1").agg(F.collect_list("gram").alias("shared"))
+    return known.join(F.broadcast(shared)).withColumn("own", F.array_except("grams", "shared")).drop("shared")
 
 
 def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
@@ -124,19 +136,22 @@ def _hashed(df: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """`doc_id`, `line`, `paragraph`, `family`, `score`, `overlap`, `confirmed` for each paragraph that may be a notice.
 
-    `family` is `unknown` where the classifier is not sure. Paragraphs without a stem or word that
-    tells of licences are not classified; they hold too little of any notice to be confirmed. Null and
-    empty texts have no paragraph; repeated rows each give theirs.
+    These are the paragraphs that are more likely a notice than not. `family` is `unknown` where the classifier is not
+    sure which, or where a paragraph has nothing that only this family's notices say, as with licences
+    that are not listed. Every paragraph is classified. Null and empty texts have none; repeated rows each give theirs.
     """
     spark = docs.sparkSession
     model, labels, least = fit_licenses(docs)
-    telling = F.arrays_overlap(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), F.lit(telling_words(spark)))
-    some = _with_grams(paragraphs(docs).where(F.col("paragraph").rlike(TYPICAL) | telling))
-    scored = model.transform(_hashed(some)).withColumn("chances", vector_to_array("probability"))
-    best = F.array_max("chances")
-    family = F.element_at(F.lit(labels), F.array_position("chances", best).cast("int"))
-    named = scored.select("doc_id", "line", "paragraph", "grams", best.alias("score"), F.when(best >= least, family).otherwise(ORDINARY).alias("family"))
-    known = notices(spark).groupBy("family").agg(F.collect_list("grams").alias("notices"))
-    overlap = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "grams")) / F.size(n)))
-    out = named.join(F.broadcast(known), "family", "left").withColumn("overlap", F.coalesce(overlap, F.lit(0.0)))
-    return out.select("doc_id", "line", "paragraph", "family", "score", "overlap", (F.col("overlap") >= CONFIRMED).alias("confirmed"))
+    scored = model.transform(_hashed(_with_grams(paragraphs(docs)))).withColumn("chances", vector_to_array("probability"))
+    scored = scored.where(F.col("chances")[labels.index(ORDINARY)] < 0.5)
+    families = F.lit([x for x in labels if x != ORDINARY])
+    chances = F.array(*(F.col("chances")[i] for i, x in enumerate(labels) if x != ORDINARY))
+    best = F.array_max(chances)
+    likely = scored.select("doc_id", "line", "paragraph", "grams", best.alias("score"), F.element_at(families, F.array_position(chances, best).cast("int")).alias("likely"))
+    known = notices(spark).groupBy(F.col("family").alias("likely")).agg(F.collect_list(F.struct("grams", "own")).alias("notices"))
+    part = lambda some: F.size(F.array_intersect(some, F.col("grams"))) / F.size(some)
+    told = F.array_max(F.transform("notices", lambda n: F.when(part(n["own"]) >= CONFIRMED, part(n["grams"])).otherwise(0.0)))
+    out = likely.join(F.broadcast(known), "likely").withColumn("overlap", told)
+    family = F.when((F.col("score") >= least) & (F.col("overlap") > 0), F.col("likely")).otherwise(ORDINARY)
+    confirmed = (family != ORDINARY) & (F.col("overlap") >= CONFIRMED)
+    return out.select("doc_id", "line", "paragraph", family.alias("family"), "score", "overlap", confirmed.alias("confirmed"))
