@@ -77,6 +77,10 @@ NOTICES = {
         "Released under the Unlicense.",
     ),
 }
+#: Paragraphs with these stems are classified even if they hold too little of a notice to be confirmed.
+TYPICAL = "(?i)licen|permission|redistrib|mozilla|apache|gnu|bsd"
+#: Words that tell little, since ordinary paragraphs are full of them.
+COMMON = frozenset("a and any are be by for from in is it may not of or that the this to under use with you".split())
 ORDINARY = "unknown"
 FEATURES = 1 << 14
 #: Ordinary paragraphs to learn from, about; as many again set the least score.
@@ -108,6 +112,22 @@ def notices(spark: SparkSession) -> DataFrame:
     return known.join(F.broadcast(shared)).withColumn("own", F.array_except("grams", "shared")).drop("shared")
 
 
+def telling_words(spark: SparkSession) -> list[str]:
+    """Words of which every paragraph that can be confirmed holds one.
+
+    The other words of a notice, with the pairs that they form, are less of it than a confirmed paragraph needs.
+    """
+    found = set()
+    for notice in notices(spark).select("words", "grams").collect():
+        others: set[str] = set()
+        for word in sorted(set(notice.words), key=lambda w: (w not in COMMON, len(w), w)):
+            more = others | {word}
+            if sum(more.issuperset(gram.split(" ")) for gram in notice.grams) < CONFIRMED * len(notice.grams):
+                others = more
+        found |= set(notice.words) - others
+    return sorted(found)
+
+
 def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     """The classifier, its labels, and the least probability that counts as a licence."""
     spark = docs.sparkSession
@@ -138,11 +158,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     These are the paragraphs that are more likely a notice than not. `family` is `unknown` where the classifier is not
     sure which, or where a paragraph has nothing that only this family's notices say, as with licences
-    that are not listed. Every paragraph is classified. Null and empty texts have none; repeated rows each give theirs.
+    that are not listed. Paragraphs without a stem or word that tells of licences are not classified; they hold too
+    little of any notice to be confirmed. Null and empty texts have none; repeated rows each give theirs.
     """
     spark = docs.sparkSession
     model, labels, least = fit_licenses(docs)
-    scored = model.transform(_hashed(_with_grams(paragraphs(docs)))).withColumn("chances", vector_to_array("probability"))
+    telling = F.arrays_overlap(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), F.lit(telling_words(spark)))
+    some = _with_grams(paragraphs(docs).where(F.col("paragraph").rlike(TYPICAL) | telling))
+    scored = model.transform(_hashed(some)).withColumn("chances", vector_to_array("probability"))
     scored = scored.where(F.col("chances")[labels.index(ORDINARY)] < 0.5)
     families = F.lit([x for x in labels if x != ORDINARY])
     chances = F.array(*(F.col("chances")[i] for i, x in enumerate(labels) if x != ORDINARY))
