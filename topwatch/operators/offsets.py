@@ -3,8 +3,8 @@ selecting what a consumer group has not processed yet.
 
 The ledger ``(topicName, partitionId, offset, groupId)`` stores for each
 partition and group the next offset to read (an exclusive end). It has one
-row per partition and group, so it is small next to the log and is joined as
-a broadcast after a size check.
+row per partition and group, so it is small next to the log, and Spark joins it
+as a broadcast while its size allows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
