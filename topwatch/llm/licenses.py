@@ -1,6 +1,6 @@
 """Licence notices in documents, in DataFrame operations only.
 
-A multinomial logistic regression over hashed word n-grams tells licence families from ordinary
+A multinomial logistic regression over word n-grams tells licence families from ordinary
 paragraphs. It is trained on notices below, each with many random gaps, and on paragraphs of the corpus.
 A prediction counts if it is surer than nearly all predictions for unseen ordinary paragraphs, and is
 confirmed if the paragraph also holds much of one of the family's notices, above all of what no other
@@ -10,7 +10,7 @@ family's notices say.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +77,9 @@ NOTICES = {
         "Released under the Unlicense.",
     ),
 }
-#: Paragraphs with these stems are classified even if they hold too little of a notice to be confirmed.
-TYPICAL = "(?i)licen|permission|redistrib|mozilla|apache|gnu|bsd"
 #: Words that tell little, since ordinary paragraphs are full of them.
 COMMON = frozenset("a and any are be by for from in is it may not of or that the this to under use with you".split())
 ORDINARY = "unknown"
-FEATURES = 1 << 14
 #: Ordinary paragraphs to learn from, about; as many again set the least score.
 PARAGRAPHS = 4000
 VARIANTS = 30
@@ -112,27 +109,20 @@ def notices(spark: SparkSession) -> DataFrame:
     return known.join(F.broadcast(shared)).withColumn("own", F.array_except("grams", "shared")).drop("shared")
 
 
-def telling_words(spark: SparkSession) -> list[str]:
-    """Words of which every paragraph that can be confirmed holds one.
+def features(spark: SparkSession) -> list[str]:
+    """The n-grams that the classifier weighs: those of the notices that hold more than common words."""
+    grams = notices(spark).select(F.explode("grams").alias("gram")).distinct().collect()
+    return sorted(g.gram for g in grams if not COMMON.issuperset(g.gram.split(" ")))
 
-    The other words of a notice, with the pairs that they form, are less of it than a confirmed paragraph needs.
+
+def fit_licenses(docs: DataFrame, vocabulary: list[str]) -> tuple[LogisticRegressionModel, list[str], float]:
+    """The classifier, its labels (the ordinary one first), and the least probability that counts as a licence.
+
+    It learns from a few thousand rows at any corpus size, so one task holds them all.
     """
-    found = set()
-    for notice in notices(spark).select("words", "grams").collect():
-        others: set[str] = set()
-        for word in sorted(set(notice.words), key=lambda w: (w not in COMMON, len(w), w)):
-            more = others | {word}
-            if sum(more.issuperset(gram.split(" ")) for gram in notice.grams) < CONFIRMED * len(notice.grams):
-                others = more
-        found |= set(notice.words) - others
-    return sorted(found)
-
-
-def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
-    """The classifier, its labels, and the least probability that counts as a licence."""
     spark = docs.sparkSession
     total = docs.count()
-    drawn = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1_000_000)) * total < 2 * PARAGRAPHS * 1_000_000
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(2)), F.lit(1_000_000)) * total < 2 * PARAGRAPHS * 1_000_000
     lines = docs.where("text IS NOT NULL").where(drawn).select("doc_id", F.element_at(F.shuffle(F.split("text", "\n"), F.lit(1)), 1).alias("paragraph"))
     plain = _with_grams(lines).where(~F.exists("words", lambda w: w.startswith("licen")))
     held = F.size(F.array_intersect("notice", "grams")) >= CONFIRMED * F.size("notice")
@@ -141,16 +131,16 @@ def fit_licenses(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], f
     gaps = notices(spark).select("family", "words", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))).alias("n"))
     thinned = F.filter("words", lambda w, i: (F.pmod(F.xxhash64(w, i, F.col("n")), F.lit(8)) > 0) | (F.col("n") == 0))
     varied = gaps.select("family", thinned.alias("words")).where("size(words) > 1").select("family", F.expr(_GRAMS).alias("grams"), F.lit(True).alias("fit"))
-    labels = sorted([*NOTICES, ORDINARY])
-    rows = _hashed(saved(varied.union(plain))).withColumn("label", (F.array_position(F.lit(labels), F.col("family")) - 1).cast("double"))
+    labels = [ORDINARY, *NOTICES]
+    rows = _vectors(saved(varied.union(plain)).coalesce(1), vocabulary).withColumn("label", (F.array_position(F.lit(labels), F.col("family")) - 1).cast("double"))
     model = LogisticRegression(maxIter=40, regParam=1e-4, elasticNetParam=0.5, family="multinomial").fit(rows.where("fit"))
-    chance = F.array_max(F.array(*(vector_to_array("probability")[i] for i, x in enumerate(labels) if x != ORDINARY)))
+    chance = F.array_max(F.slice(vector_to_array("probability"), 2, len(labels)))
     seen = model.transform(rows.where(~F.col("fit"))).select(F.percentile(chance, F.lit(0.999))).first()[0]
     return model, labels, max(0.5, seen or 0.0)
 
 
-def _hashed(df: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(df)
+def _vectors(df: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features").setBinary(True).transform(df)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -158,19 +148,21 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     These are the paragraphs that are more likely a notice than not. `family` is `unknown` where the classifier is not
     sure which, or where a paragraph has nothing that only this family's notices say, as with licences
-    that are not listed. Paragraphs without a stem or word that tells of licences are not classified; they hold too
-    little of any notice to be confirmed. Null and empty texts have none; repeated rows each give theirs.
+    that are not listed. Null and empty texts have none; repeated rows each give theirs.
     """
     spark = docs.sparkSession
-    model, labels, least = fit_licenses(docs)
-    telling = F.arrays_overlap(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), F.lit(telling_words(spark)))
-    some = _with_grams(paragraphs(docs).where(F.col("paragraph").rlike(TYPICAL) | telling))
-    scored = model.transform(_hashed(some)).withColumn("chances", vector_to_array("probability"))
-    scored = scored.where(F.col("chances")[labels.index(ORDINARY)] < 0.5)
-    families = F.lit([x for x in labels if x != ORDINARY])
-    chances = F.array(*(F.col("chances")[i] for i, x in enumerate(labels) if x != ORDINARY))
-    best = F.array_max(chances)
-    likely = scored.select("doc_id", "line", "paragraph", "grams", best.alias("score"), F.element_at(families, F.array_position(chances, best).cast("int")).alias("likely"))
+    vocabulary = features(spark)
+    model, labels, least = fit_licenses(docs, vocabulary)
+    # All paragraphs without a weighed word have the same, empty vector: they are ordinary.
+    weighed = sorted({word for gram in vocabulary for word in gram.split(" ")} - COMMON)
+    some = paragraphs(docs).where(F.exists(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), lambda w: w.isin(weighed)))
+    scored = model.transform(_vectors(_with_grams(some), vocabulary))
+    # Filters aren't moved below a generator, so the model is applied once to each row.
+    chances = F.explode(F.array(vector_to_array("probability"))).alias("chances")
+    scored = scored.select("doc_id", "line", "paragraph", "grams", chances).where(F.col("chances")[0] < 0.5)
+    best = F.array_max(F.transform(F.slice("chances", 2, len(labels)), lambda c, i: F.struct(c.alias("score"), (i + 2).alias("place"))))
+    likely = scored.withColumn("best", best).withColumn("likely", F.element_at(F.lit(labels), F.col("best.place")))
+    likely = likely.select("doc_id", "line", "paragraph", "grams", "best.score", "likely")
     known = notices(spark).groupBy(F.col("family").alias("likely")).agg(F.collect_list(F.struct("grams", "own")).alias("notices"))
     part = lambda some: F.size(F.array_intersect(some, F.col("grams"))) / F.size(some)
     told = F.array_max(F.transform("notices", lambda n: F.when(part(n["own"]) >= CONFIRMED, part(n["grams"])).otherwise(0.0)))
