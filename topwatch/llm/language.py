@@ -2,7 +2,7 @@
 
 Every language has a model of its own over runs of up to five characters (letters in lower case; anything
 else is one space). A text gets the language whose model needs the fewest nats per character. The models
-are kept together in one sorted array of hashes per length of run, with a column for each language.
+of a few languages are kept together in one sorted array of hashes per length of run, with a column for each.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from topwatch.llm.text import mix, slices
 ORDER = 5
 #: Characters that a language is learned from, about; whole texts are drawn by hash until they are reached.
 CHARACTERS = 2_000_000
-#: Languages at most: those with the most text. With `CHARACTERS` it bounds the size of the model.
-LANGUAGES = 200
+#: With more languages than this each is learned from less, so that the model's size stays bounded.
+FULLY_LEARNED = 8
+#: Languages that share a table. A run takes room for all of them, even if only one has it.
+TOGETHER = 4
 #: Snippets a language, and their length, on which confidence is calibrated.
 SNIPPETS, SNIPPET_LENGTH = 1000, 40
 UNKNOWN = "und"
@@ -129,21 +131,17 @@ def _find(sorted_: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class LanguageModel:
+class _LanguageTable:
     """For each length of run: sorted hashes, and log probabilities and log rests by language."""
 
-    languages: list[str]
     runs: list[np.ndarray]
     chance: list[np.ndarray]
     rest: list[np.ndarray]
     unseen: np.ndarray
-    sharpness: float = 1.0
-    least_score: float = 0.0
 
-    def entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character by row and language, and the number of characters."""
-        letters, place, starts = _letters(texts)
-        total = np.zeros((len(letters), len(self.languages)), dtype=np.float32)
+    def entropy(self, letters: np.ndarray, place: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Nats per character by row and language."""
+        total = np.zeros((len(letters), len(self.unseen)), dtype=np.float32)
         open_ = np.arange(len(letters))
         for n in range(ORDER, 0, -1):
             at = _find(self.runs[n - 1], _runs(letters, place, n, open_))
@@ -153,9 +151,23 @@ class LanguageModel:
                 context = _find(self.runs[n - 2], _runs(letters, place, n - 1, open_, back=1))
                 total[open_[context >= 0]] += self.rest[n - 2][context[context >= 0]]
         total[open_] += self.unseen
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(total, axis=0, dtype=np.float64)])
-        size = np.diff(starts)
-        return -(sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(size, 1)[:, None], size
+        sums = np.concatenate([np.zeros((1, len(self.unseen))), np.cumsum(total, axis=0, dtype=np.float64)])
+        return -(sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(np.diff(starts), 1)[:, None]
+
+
+@dataclass
+class LanguageModel:
+    """Names of all languages, in order, and their tables."""
+
+    languages: list[str]
+    tables: list[_LanguageTable]
+    sharpness: float = 1.0
+    least_score: float = 0.0
+
+    def entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Nats per character by row and language, and the number of characters."""
+        letters, place, starts = _letters(texts)
+        return np.hstack([table.entropy(letters, place, starts) for table in self.tables]), np.diff(starts)
 
     def scores(self, entropy: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Probability of each language, given how much better its model is over the text's length."""
@@ -179,14 +191,18 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learns from `text` and `lang` of `docs`; rows without either are left out."""
+    """Learns every language in `lang` from `text` of `docs`; rows without either are left out.
+
+    What tasks and the driver hold is one row and one share of a bounded model for each language.
+    """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
     size = known.groupBy("lang").agg(F.sum(F.length("text")).alias("characters"), F.count("*").alias("texts"))
-    size = F.broadcast(size.orderBy(F.desc("characters"), "lang").limit(LANGUAGES))
+    share = F.least(F.lit(1.0), FULLY_LEARNED / F.greatest(F.size("all"), F.lit(1))).alias("share")
+    size = F.broadcast(size.agg(F.collect_list(F.struct("*")).alias("all")).select(share, F.inline("all")))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sized = known.join(size, "lang")
     counts = (
-        sized.where(drawn * F.col("characters") < CHARACTERS)
+        sized.where(drawn * F.col("characters") < CHARACTERS * F.col("share"))
         .select("lang", "text")
         .mapInArrow(_count_runs, "lang string, n int, run long, prefix long, suffix long, times long")
         .groupBy("lang", "n", "run", "prefix", "suffix")
@@ -196,32 +212,39 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     model = _assembled(learned.toArrow())
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SNIPPET_LENGTH, F.lit(1))).cast("int") + 1
     snippet = F.substring(F.col("text"), start, F.lit(SNIPPET_LENGTH)).alias("text")
-    tried = sized.where((1 - drawn) * F.col("texts") < SNIPPETS).select("lang", snippet).toArrow()
+    tried = sized.where((1 - drawn) * F.col("texts") < SNIPPETS * F.col("share")).select("lang", snippet).toArrow()
     return _calibrated(model, tried)
 
 
 def _assembled(learned: pa.Table) -> LanguageModel:
-    names = sorted(set(learned["lang"].to_pylist()))
-    of = np.searchsorted(np.array(names, dtype=object), learned["lang"].to_numpy()) if names else np.zeros(0, dtype=int)
+    learned = learned.sort_by("lang")
+    names, first = np.unique(learned["lang"].to_numpy().astype(str), return_index=True)
+    ends = [*first[TOGETHER::TOGETHER].tolist(), learned.num_rows]
+    tables = [_language_table(learned.slice(a, b - a)) for a, b in zip(first[::TOGETHER].tolist(), ends)]
+    return LanguageModel(names.tolist(), tables)
+
+
+def _language_table(learned: pa.Table) -> _LanguageTable:
+    names, of = np.unique(learned["lang"].to_numpy().astype(str), return_inverse=True)
     n = learned["n"].to_numpy()
     run, prefix, suffix = (learned[c].to_numpy().view(np.uint64) for c in ("run", "prefix", "suffix"))
     chance, rest = learned["chance"].to_numpy(), learned["rest"].to_numpy()
     letters = np.bincount(of[n == 1], minlength=len(names))
-    model = LanguageModel(names, [], [], [], -np.log(letters + 1.0).astype(np.float32) - 3)
+    made = _LanguageTable([], [], [], -np.log(letters + 1.0).astype(np.float32) - 3)
     for k in range(1, ORDER + 1):
         own = np.flatnonzero(n == k)
         kinds, first, at = np.unique(run[own], return_index=True, return_inverse=True)
         table, left = np.zeros((len(kinds), len(names))), np.zeros((len(kinds), len(names)))
         if k == 1:
-            table += model.unseen
+            table += made.unseen
         else:  # what a language has not seen follows from shorter runs
-            shorter, context = _find(model.runs[-1], suffix[own][first]), _find(model.runs[-1], prefix[own][first])
-            table += model.chance[-1][shorter] + np.where(context[:, None] >= 0, model.rest[-1][context], 0)
+            shorter, context = _find(made.runs[-1], suffix[own][first]), _find(made.runs[-1], prefix[own][first])
+            table += made.chance[-1][shorter] + np.where(context[:, None] >= 0, made.rest[-1][context], 0)
         table[at, of[own]], left[at, of[own]] = np.log(chance[own]), np.log(rest[own])
-        model.runs.append(kinds)
-        model.chance.append(table.astype(np.float32))
-        model.rest.append(left.astype(np.float32))
-    return model
+        made.runs.append(kinds)
+        made.chance.append(table.astype(np.float32))
+        made.rest.append(left.astype(np.float32))
+    return made
 
 
 def _calibrated(model: LanguageModel, tried: pa.Table) -> LanguageModel:
