@@ -18,7 +18,7 @@ from topwatch.llm.packing import best_fit, least_bins, pack
 from topwatch.llm.quality import keep_good, kth_largest, select_by_quality
 from topwatch.llm.repeated_lines import drop_repeated_lines
 from topwatch.llm.repeated_passages import repeated_passages
-from topwatch.llm.simhash import fingerprint_documents
+from topwatch.llm.simhash import compare_versions, fingerprint
 from topwatch.llm.tokens import token_pieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, kept string"
@@ -152,13 +152,16 @@ def test_repeated_passages(spark):
     assert found == {1: (30, 55), 2: (60, 55), 3: (90, 55)}
 
 
+def versions(docs):
+    """Each text beside itself in capitals, and beside no other document."""
+    return compare_versions(docs.select("*", fingerprint("text").alias("fingerprint"), F.upper("text").alias("edited"), F.lit(None).cast("string").alias("next_fingerprint")))
+
+
 def test_fingerprints(spark, odd):
-    rows = {r.doc_id: r for r in fingerprint_documents(odd.where("doc_id <> 9 OR doc_id IS NULL")).collect()}
-    assert rows[6].fingerprint == rows[7].fingerprint and rows[7].near_next == 1.0
-    text, after = (odd.where(F.col("doc_id") == i).first().text for i in (2, 1))
-    third = len(text) // 3
-    assert rows[2].edited_sha256 == hashlib.sha256((text[: len(text) - third] + after[:third]).encode()).hexdigest()
-    assert rows[3].n_chars == 0 and len(rows) == 10
+    rows = {r.doc_id: r for r in versions(odd.where("doc_id <> 9 OR doc_id IS NULL")).collect()}
+    assert rows[6].fingerprint == rows[7].fingerprint and rows[6].near_edited == 1.0 and rows[6].near_next is None
+    assert rows[6].edited_sha256 == hashlib.sha256(b"ONE").hexdigest()
+    assert rows[3].n_chars == 0 and rows[3].fingerprint == rows[4].fingerprint == "0" * 32 and len(rows) == 10
 
 
 def test_near_fingerprints_equal_brute_force(spark):
@@ -171,7 +174,7 @@ def test_near_fingerprints_equal_brute_force(spark):
             for k in range(n):
                 words[(17 * i + 23 * k) % 100] = f"edit{n}{k}"
             texts.append((100 * i + n, " ".join(words)))
-    rows = fingerprint_documents(table(spark, texts)).select("doc_id", "fingerprint", "n_near").collect()
+    rows = versions(table(spark, texts)).select("doc_id", "fingerprint", "n_near").collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
     near = {i: sum((prints[i] ^ x).bit_count() <= 14 for x in prints.values()) for i in prints if i % 100 == 0}
     assert {r.doc_id: r.n_near for r in rows if r.n_near is not None} == near
@@ -232,7 +235,7 @@ def test_mix_keeps_columns_that_clash(spark):
 
 
 def test_odd_and_empty_tables_do_not_break(spark, odd):
-    for operator in (near_duplicates, exact_duplicates, drop_repeated_lines, repeated_passages, fingerprint_documents, with_rates):
+    for operator in (near_duplicates, exact_duplicates, drop_repeated_lines, repeated_passages, versions, with_rates):
         operator(odd).collect()
         assert operator(odd.limit(0)).count() == 0
     assert near_duplicates(odd).count() == 11

@@ -18,7 +18,6 @@ from topwatch.llm.periodic_runs import collapse_runs
 from topwatch.llm.quality import select_by_quality
 from topwatch.llm.repeated_lines import drop_repeated_lines
 from topwatch.llm.repeated_passages import repeated_passages
-from topwatch.llm.simhash import fingerprint_documents
 from topwatch.llm.token_counts import count_tokens
 from topwatch.llm.tokens import token_pieces
 
@@ -93,11 +92,6 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return drop_repeated_lines(_documents(spark, tables_dir))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are."""
-    return fingerprint_documents(_documents(spark, tables_dir))
-
-
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate at which each document is drawn so that sources, languages and topics get their target weights."""
     return with_rates(_documents(spark, tables_dir)).select("doc_id", "source", "lang", "_mix.*")

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """Where all executors can write and read: the session's `spark.checkpoint.dir`.
 
-    Only a session without one gets a temporary folder, which suits a single machine.
+    A session on a single machine may name none and gets a temporary folder; on a cluster that is an error.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topwatch.llm.links import saved
@@ -55,8 +55,8 @@ def _differing(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Cosine of the two texts' term vectors as their fingerprints estimate it: 1 if equal, about 0 if unrelated."""
-    return F.greatest(F.lit(0.0), F.cos(F.lit(float(np.pi)) * _differing(a, b) / BITS))
+    """Cosine of the two texts' term vectors as their fingerprints estimate it: 1 if equal, about 0 if unrelated, null if either is null."""
+    return F.when(a.isNotNull() & b.isNotNull(), F.greatest(F.lit(0.0), F.cos(F.lit(float(np.pi)) * _differing(a, b) / BITS)))
 
 
 def _blocks(prints: pa.Array) -> np.ndarray:
@@ -96,61 +96,20 @@ def within_radius(queries: DataFrame, prints: DataFrame) -> DataFrame:
     return near.select("fingerprint", "other", "n").distinct().groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
 
 
-#: Documents in a range of ids, about; a range and its neighbour's last row are sorted together.
-PER_RANGE = 4000
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """How alike the fingerprint of each document is to those of an edited version and of another document.
 
-
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """`docs` (`doc_id` long) with `next_<column>`: the row with the next smaller doc_id, and for the last row the first.
-
-    Ids are cut into ranges of even size; each range also gets the row that follows its last one. So no task
-    sorts more than a range. Null ids come last; repeated ids follow one another.
+    `docs` holds `doc_id`, `text` with its `fingerprint`, the version `edited`, and `next_fingerprint` of the other
+    document; further columns are left out. `near_edited` and `near_next` are likenesses. `n_near` is set where
+    doc_id is divisible by 100: the number of documents, itself included, whose fingerprints differ in at most
+    14 bits. Null counts as an empty text, and a null fingerprint gives a null likeness; repeated rows stay.
     """
-    place = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    ids = docs.select(place.alias("id"))
-    parts = max(1, round(ids.count() / PER_RANGE))
-    ranges = ids.repartitionByRange(parts, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    ranges = sorted((r.low, r.high) for r in ranges.collect())
-    low, high = (np.array(x, dtype=np.int64) for x in (zip(*ranges, strict=True) if ranges else ((0,), (0,))))
-
-    def deal(own: pa.Array) -> pa.Array:
-        own = own.to_numpy()
-        at = np.searchsorted(low, own, side="right") - 1
-        last = own == high[at]
-        count = 1 + last
-        to = np.repeat(at, count)
-        first = np.cumsum(count) - count
-        guest = np.ones(len(to), dtype=bool)
-        guest[first] = False
-        to = np.where(guest, (to + 1) % len(low), to)
-        rows = pa.StructArray.from_arrays([pa.array(to, pa.int32()), pa.array(guest)], names=["part", "guest"])
-        return pa.ListArray.from_arrays(pa.array(np.append(first, len(to)), pa.int32()), rows)
-
-    dealt = docs.withColumn("_at", F.explode(F.arrow_udf(deal, "array<struct<part int, guest boolean>>")(place)))
-    order = Window.partitionBy("_at.part").orderBy("_at.guest", place.desc())
-    return dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("NOT _at.guest").drop("_at")
-
-
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text and of the text with its last third replaced, and how alike they are.
-
-    The last floor(n / 3) code points give way to the first as many of the next document by descending
-    doc_id. `n_near` is set where doc_id is divisible by 100: the number of documents, itself included,
-    whose fingerprints differ in at most 14 bits. Null counts as an empty text; repeated rows stay.
-    """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("fingerprint", fingerprint("text")), ["text", "fingerprint"])
-    size = F.length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next_text"), F.lit(1), third))
-    out = saved(
-        rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint").select(
-            "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint"
-        )
-    )
-    asked = F.col("doc_id") % 100 == 0
+    text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited"))
+    digests = (F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"))
+    out = saved(docs.select("doc_id", *digests, "fingerprint", fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint"))
+    asked = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
     near = within_radius(out.where(asked), out)
-    found = out.where(asked).join(near, "fingerprint", "left").unionByName(out.where(~asked | asked.isNull()).withColumn("n_near", F.lit(None).cast("long")))
+    found = out.where(asked).join(near, "fingerprint", "left").unionByName(out.where(~asked).withColumn("n_near", F.lit(None).cast("long")))
     one, other, following = F.col("fingerprint"), F.col("edited_fingerprint"), F.col("next_fingerprint")
     return found.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
