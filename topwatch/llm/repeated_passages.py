@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topwatch.llm.links import saved
@@ -67,7 +67,10 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and first word of each stretch of `PASSAGE` words whose minimiser is one of the common places."""
+    """Hash and first word of each stretch of `PASSAGE` words whose minimiser is one of the common places.
+
+    `again` marks those that the same document holds further ahead.
+    """
     for batch in batches:
         for part in slices(batch):
             found = words(part.column("text"))
@@ -78,9 +81,11 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(at):
                     # runs one after the other cover the stretch
                     stretch = shingles(np.stack([own[at + k] for k in range(0, PASSAGE, RUN)]), PASSAGE // RUN)[0]
+                    again = np.ones(len(at), dtype=bool)
+                    again[np.unique(stretch, return_index=True)[1]] = False
                     text = int(found.hash[found.rows[i] : found.rows[i + 1]].sum() & np.uint64(0x7FFFFFFF))
-                    columns = [pa.array(stretch.view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array((at << 31) | text, pa.int64())]
-                    yield pa.record_batch(columns, names=["stretch", "id", "at"])
+                    columns = [pa.array(stretch.view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array((at << 31) | text, pa.int64()), pa.array(again)]
+                    yield pa.record_batch(columns, names=["stretch", "id", "at", "again"])
 
 
 def _wide(column: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,26 +100,50 @@ def _shared(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _spans(held: pa.RecordBatch, before: list[dict], sides: list[dict], after: list[dict]) -> Iterator[pa.RecordBatch]:
-    """What each suffix of a batch shares with those sorted next to it."""
+    """The widest stretch around each suffix of a batch that it shares with suffixes sorted next to it.
+
+    All that a suffix shares contains its own place, so the stretches join to one. `copy_start` and `copy_stop`
+    bound what it shares with suffixes that stand earlier in the corpus.
+    """
     around = [*before, *sides, *after]
     right, left = (_wide([x[c] for x in around]) for c in ("right", "left"))
-    ids, places = held.column("id").to_numpy(), held.column("place").to_numpy()
+    ids, places = (np.array([x[c] for x in around], dtype=np.int64) for c in ("id", "place"))
+    back, on = np.zeros((2, 2, len(around)), dtype=np.int64)
     for far in range(1, min(NEIGHBOURS, len(around) - 1) + 1):
         r, l = (_shared((x[0][far:], x[1][far:]), (x[0][:-far], x[1][:-far])) for x in (right, left))
         at = np.flatnonzero((r >= RUN) & (r + l >= PASSAGE))
-        for own in (at - len(before), at + far - len(before)):
-            here = (own >= 0) & (own < len(ids))
-            row, by = own[here], at[here]
-            spans = (ids[row], places[row] - l[by], places[row] + r[by])
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in spans], names=["id", "start", "stop"])
+        for own, other in ((at, at + far), (at + far, at)):
+            later = (ids[own] > ids[other]) | ((ids[own] == ids[other]) & (places[own] > places[other]))
+            for kind, some in enumerate((np.ones(len(at), dtype=bool), later)):
+                back[kind, own[some]] = np.maximum(back[kind, own[some]], l[at[some]])
+                on[kind, own[some]] = np.maximum(on[kind, own[some]], r[at[some]])
+    row = len(before) + np.flatnonzero(on[0, len(before) : len(before) + held.num_rows])
+    single = on[1, row] == 0
+    columns = [pa.array(ids[row])]
+    for kind, none in enumerate((None, single)):
+        columns += [pa.array(places[row] - back[kind, row], mask=none), pa.array(places[row] + on[kind, row], mask=none)]
+    yield pa.record_batch(columns, names=["id", "start", "stop", "copy_start", "copy_stop"])
+
+
+def _merged(start: str, stop: str) -> Column:
+    """The stretches of a group, in order, with those that touch joined."""
+    return F.aggregate(
+        F.array_sort(F.collect_set(F.when(F.col(start).isNotNull(), F.struct(F.col(start).alias("start"), F.col(stop).alias("stop"))))),
+        F.expr("cast(array() AS array<struct<start: bigint, stop: bigint>>)"),
+        lambda done, s: F.when(
+            (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["stop"]),
+            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["stop"], s["stop"]).alias("stop")))),
+        ).otherwise(F.concat(done, F.array(s))),
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `first_word`, `n_words` of each stretch of `docs` (`doc_id` long, `text`) that is covered by repeats.
+    """`doc_id`, `first_word`, `n_words`, `copies` of each stretch of `docs` (`doc_id` long, `text`) that is covered by repeats.
 
     A repeat is a passage of 50 words or more that stands elsewhere in the corpus, in any document or in the
     same one. Words are split at white space and compared without the case of A to Z. All places of a passage are
-    given. Null, empty and short texts have none; rows with a null doc_id are left out, as are further rows of a
+    given; `copies` lists the parts of a stretch (`first_word`, `n_words`) that also stand earlier, by doc_id and
+    then position, and could go without loss. Null, empty and short texts have none; rows with a null doc_id are left out, as are further rows of a
     repeated doc_id with the same text.
     """
     plain = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -135,10 +164,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         if first:
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "first": first, "last": last}], schema=edge)
 
-    side = pa.list_(pa.struct([("right", pa.binary()), ("left", pa.binary())]))
+    side = pa.list_(pa.struct([("id", pa.int64()), ("place", pa.int32()), ("right", pa.binary()), ("left", pa.binary())]))
     edge = pa.schema([("part", pa.int64()), ("first", side), ("last", side)])
-    rows = "array<struct<right binary, left binary>>"
-    edges = ordered.select("right", "left").mapInArrow(ends, f"part long, first {rows}, last {rows}").toArrow().sort_by("part").to_pylist()
+    rows = "array<struct<id long, place int, right binary, left binary>>"
+    edges = ordered.mapInArrow(ends, f"part long, first {rows}, last {rows}").toArrow().sort_by("part").to_pylist()
     before = {b["part"]: a["last"] for a, b in zip(edges[:-1], edges[1:], strict=True)}
     after = {a["part"]: b["first"] for a, b in zip(edges[:-1], edges[1:], strict=True)}
 
@@ -148,23 +177,47 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         previous, held = before.get(part, []), None
         for batch in _and_end(batches):
             if held is not None:
-                sides = held.select(["right", "left"]).to_pylist()
-                following = after.get(part, []) if batch is None else batch.select(["right", "left"]).slice(0, NEIGHBOURS).to_pylist()
+                sides = held.to_pylist()
+                following = after.get(part, []) if batch is None else batch.slice(0, NEIGHBOURS).to_pylist()
                 yield from _spans(held, previous, sides, following)
                 previous = [*previous, *sides][-NEIGHBOURS:]
             held = batch
 
-    spans = ordered.mapInArrow(compare, "id long, start long, stop long").union(_common_spans(texts))
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))),
-        F.expr("cast(array() AS array<struct<start: bigint, stop: bigint>>)"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["stop"]),
-            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["stop"], s["stop"]).alias("stop")))),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    out = spans.groupBy("id").agg(merged.alias("spans")).select("id", F.inline("spans"))
-    return out.select(F.col("id").alias("doc_id"), F.col("start").alias("first_word"), (F.col("stop") - F.col("start")).alias("n_words"))
+    spans = ordered.mapInArrow(compare, "id long, start long, stop long, copy_start long, copy_stop long").union(_common_spans(texts))
+    out = spans.groupBy("id").agg(_merged("start", "stop").alias("spans"), _merged("copy_start", "copy_stop").alias("copies"))
+    out = out.select("id", F.inline("spans"), "copies")
+    inside = F.filter("copies", lambda c: (c["start"] >= F.col("start")) & (c["stop"] <= F.col("stop")))
+    sized = lambda start, stop: (start.alias("first_word"), (stop - start).alias("n_words"))
+    copies = F.transform(inside, lambda c: F.struct(*sized(c["start"], c["stop"])))
+    return out.select(F.col("id").alias("doc_id"), *sized(F.col("start"), F.col("stop")), copies.alias("copies"))
+
+
+def _without(texts: pa.Array, copies: pa.Array) -> pa.Array:
+    """Each text without the words that its list of (`first_word`, `n_words`) names, and the white space behind them."""
+    out = []
+    for text, gone in zip(texts, copies, strict=True):
+        found = words(pa.array([text.as_py()], pa.large_string()))
+        starts, raw, at = np.append(found.start, len(found.data)), found.data.tobytes(), 0
+        pieces = []
+        for span in sorted(gone.as_py(), key=lambda x: x["first_word"]):
+            pieces.append(raw[at : starts[span["first_word"]]])
+            at = starts[span["first_word"] + span["n_words"]]
+        out.append(b"".join([*pieces, raw[at:]]).decode())
+    return pa.array(out, pa.string())
+
+
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """`docs` with only the first place of each passage of 50 words or more that stands in several.
+
+    All other text stays byte for byte, and a text that is a copy as a whole becomes empty. Rows with a null doc_id
+    and null texts stay as they are. Other columns stay, whatever their names.
+    """
+    found = repeated_passages(docs).where("size(copies) > 0").groupBy(F.col("doc_id").alias("of")).agg(F.flatten(F.collect_list("copies")).alias("copies"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("own")).join(found, F.col("id") == F.col("of"), "left")
+    hit = F.col("of").isNotNull() & F.col("own.text").isNotNull()
+    cut = rows.where(hit).withColumn("text", F.arrow_udf(_without, "string")("own.text", "copies"))
+    both = cut.unionByName(rows.where(~hit).withColumn("text", F.col("own.text")))
+    return both.select(*(F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns))
 
 
 def _common_spans(texts: DataFrame) -> DataFrame:
@@ -172,11 +225,12 @@ def _common_spans(texts: DataFrame) -> DataFrame:
 
     `at` holds the place and a mark of the text, so that only a repeated row counts as the same place.
     """
-    stretches = saved(texts.mapInArrow(_stretches, "stretch long, id long, at long"))
+    stretches = saved(texts.mapInArrow(_stretches, "stretch long, id long, at long, again boolean"))
     ends = [f(c).alias(f"{name}_{c}") for c in ("id", "at") for f, name in ((F.min, "least"), (F.max, "most"))]
-    several = stretches.groupBy("stretch").agg(*ends).where("least_id < most_id OR least_at < most_at").select("stretch")
+    several = stretches.groupBy("stretch").agg(*ends).where("least_id < most_id OR least_at < most_at").select("stretch", "least_id")
     start = F.shiftright("at", 31)
-    return stretches.join(saved(several), "stretch").select("id", start.alias("start"), (start + PASSAGE).alias("stop"))
+    copy = F.when(F.col("again") | (F.col("id") > F.col("least_id")), start)
+    return stretches.join(saved(several), "stretch").select("id", start.alias("start"), (start + PASSAGE).alias("stop"), copy.alias("copy_start"), (copy + PASSAGE).alias("copy_stop"))
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
