@@ -126,9 +126,13 @@ def _spans(held: pa.RecordBatch, before: list[dict], sides: list[dict], after: l
 
 
 def _merged(start: str, stop: str) -> Column:
-    """The stretches of a group, in order, with those that touch joined."""
+    """The stretches of a group, in order, with those that touch joined.
+
+    Each is gathered as one number, a quarter of what a struct takes in a shuffle.
+    """
+    both = F.array_sort(F.collect_set(F.shiftleft(start, 31).bitwiseOR(F.col(stop))))
     return F.aggregate(
-        F.array_sort(F.collect_set(F.when(F.col(start).isNotNull(), F.struct(F.col(start).alias("start"), F.col(stop).alias("stop"))))),
+        F.transform(both, lambda x: F.struct(F.shiftright(x, 31).alias("start"), x.bitwiseAND(F.lit((1 << 31) - 1)).alias("stop"))),
         F.expr("cast(array() AS array<struct<start: bigint, stop: bigint>>)"),
         lambda done, s: F.when(
             (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["stop"]),
