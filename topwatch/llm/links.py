@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_compact(df: DataFrame) -> DataFrame:
+    """As `saved`, but as compressed columns: a fraction of the size for many short rows. Their order is lost."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `root` for every node of `edges` (`a`, `b`: long); the root is the smallest node reachable.
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topwatch.llm.links import saved
+from topwatch.llm.links import saved, saved_compact
 from topwatch.llm.text import mix, ragged, shingles, slices, words
 
 PASSAGE = 50
@@ -151,10 +151,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated doc_id with the same text.
     """
     plain = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = saved(plain.mapInArrow(_positions, "id long, places array<int>, runs array<long>").where("size(places) > 0").select("id", F.inline(F.arrays_zip("places", "runs"))).toDF("id", "place", "run"))
+    found = saved_compact(plain.mapInArrow(_positions, "id long, places array<int>, runs array<long>").where("size(places) > 0").select("id", F.inline(F.arrays_zip("places", "runs"))).toDF("id", "place", "run"))
     often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run", (F.col("n") > NEIGHBOURS + 1).alias("common"))
     places = [F.array_sort(F.collect_set(F.when(x, F.col("place")))).alias(name) for x, name in ((~F.col("common"), "places"), (F.col("common"), "common"))]
-    wanted = saved(found.join(saved(often), "run").groupBy("id").agg(*places))
+    wanted = saved(found.join(saved(often).hint("merge"), "run").groupBy("id").agg(*places))
     texts = plain.join(wanted, "id").select("id", "text", "places", "common")
     suffixes = texts.mapInArrow(_suffixes, "id long, place int, right binary, left binary")
     ordered = saved(suffixes.repartitionByRange("right", "left", "id", "place").sortWithinPartitions("right", "left", "id", "place"))
@@ -227,14 +227,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 def _common_spans(texts: DataFrame) -> DataFrame:
     """`id`, `start`, `stop` of the stretches around common runs that stand in several places.
 
-    `at` holds the place and a mark of the text, so that only a repeated row counts as the same place.
+    `at` holds the place and a mark of the text, so that only a repeated row counts as the same place. Equal
+    stretches compress so well that Spark would take them for a table to broadcast, hence the merge joins.
     """
-    stretches = saved(texts.mapInArrow(_stretches, "stretch long, id long, at long, again boolean"))
+    stretches = saved_compact(texts.mapInArrow(_stretches, "stretch long, id long, at long, again boolean"))
     ends = [f(c).alias(f"{name}_{c}") for c in ("id", "at") for f, name in ((F.min, "least"), (F.max, "most"))]
     several = stretches.groupBy("stretch").agg(*ends).where("least_id < most_id OR least_at < most_at").select("stretch", "least_id")
     start = F.shiftright("at", 31)
     copy = F.when(F.col("again") | (F.col("id") > F.col("least_id")), start)
-    return stretches.join(saved(several), "stretch").select("id", start.alias("start"), (start + PASSAGE).alias("stop"), copy.alias("copy_start"), (copy + PASSAGE).alias("copy_stop"))
+    return stretches.join(saved(several).hint("merge"), "stretch").select("id", start.alias("start"), (start + PASSAGE).alias("stop"), copy.alias("copy_start"), (copy + PASSAGE).alias("copy_stop"))
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
